@@ -59,6 +59,28 @@ def whole_number(column: str | Column, data_type: T.DataType) -> Column:
     return F.lit(None).cast("bigint")
 
 
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def whole_number_sql(name: str, data_type: T.DataType) -> str:
+    """SQL text of :func:`whole_number` for one column.
+
+    Used to build the thousand-cell arrays of wide tables as one expression,
+    parsed once by Spark instead of thousands of client calls.
+    """
+    q = quote_name(name)
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return f"CAST({q} AS BIGINT)"
+    if isinstance(data_type, T.StringType):
+        pattern = _WHOLE_NUMBER_TEXT.replace("\\", "\\\\")
+        return f"CASE WHEN {q} RLIKE '{pattern}' THEN TRY_CAST(regexp_extract({q}, '{pattern}', 1) AS BIGINT) END"
+    if isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
+        return f"CASE WHEN {q} = floor({q}) THEN TRY_CAST({q} AS BIGINT) END"
+    return "CAST(NULL AS BIGINT)"
+
+
 def null_safe_difference(current: Column, previous: Column) -> Column:
     """current - previous, or 0 when either side is null."""
     return F.coalesce(current - previous, F.lit(0).cast("bigint"))

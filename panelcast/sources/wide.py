@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.columns import parse_day_label, whole_number
+from panelcast.functions.columns import parse_day_label, whole_number_sql
 
 ID_COLUMNS = ("state", "county_fips_code", "county_name", "state_fips_code")
 KEY_COLUMNS = ("state", "county_fips_code")
@@ -103,12 +103,12 @@ def rejected_rows(df: DataFrame, source_table: str) -> DataFrame:
 def counts_array(df: DataFrame, days: list[tuple[str, dt.date]]) -> Column:
     """array<bigint> of every day cell, read as whole numbers, in ``days`` order."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return F.array(*[whole_number(name, types[name]) for name, _ in days])
+    return F.expr("array(" + ", ".join(whole_number_sql(name, types[name]) for name, _ in days) + ")")
 
 
 def dates_array(days: list[tuple[str, dt.date]]) -> Column:
     """Literal array<date> of the day labels; folded to a constant by the optimizer."""
-    return F.array(*[F.lit(day) for _, day in days])
+    return F.expr("array(" + ", ".join(f"DATE'{day.isoformat()}'" for _, day in days) + ")")
 
 
 def unpivot_days(df: DataFrame, prefix: str = "_", value_name: str = "counts") -> DataFrame:
