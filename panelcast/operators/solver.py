@@ -219,7 +219,9 @@ def _damped_step(grad, hess, value, f0, lam):
 
 
 # Smoothing widths of the Laplace term, coarse to fine; the last one bounds its error.
-EPS_STAGES = (1e-2, 1e-4, 1e-6)
+# Starting wide and narrowing tenfold per stage avoids the poorer local optima that
+# a start near the sharp Laplace kink can settle in (the model is bilinear).
+EPS_STAGES = (1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
 
 
 def fit_map(
@@ -246,7 +248,9 @@ def fit_map(
     iterations = 0
     converged = False
     lam = 1e-3
-    for eps in stages:
+    for stage, eps in enumerate(stages):
+        # Early, coarse stages only need to bring the start close; the last one sets the accuracy.
+        stage_tol = tol if stage == len(stages) - 1 else max(tol, 1e-7)
         converged = False
         while iterations < config.max_iter:
             iterations += 1
@@ -261,7 +265,7 @@ def fit_map(
             sigma = obj.best_sigma(z, config.sigma_floor)
             f2 = obj.value(z, sigma, eps)
             small_step = float(np.max(np.abs(d))) < 1e-10 * (1.0 + float(np.max(np.abs(z))))
-            if f0 - f2 <= tol * max(1.0, abs(f2)) or small_step:
+            if f0 - f2 <= stage_tol * max(1.0, abs(f2)) or small_step:
                 converged = True
                 break
     k, m, delta, beta = obj.split(z)
