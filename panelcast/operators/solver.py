@@ -202,7 +202,10 @@ class _Objective:
 
 
 def _damped_step(grad, hess, value, f0, lam):
-    """Levenberg-Marquardt step that does not increase the objective, or None when none exists."""
+    """Levenberg-Marquardt step that does not increase the objective, or None when none exists.
+
+    Returns (step, damping used, damping for the next step).
+    """
     scale = np.maximum(np.abs(np.diag(hess)), 1e-12)
     while lam < 1e16:
         try:
@@ -213,7 +216,7 @@ def _damped_step(grad, hess, value, f0, lam):
         d = -np.linalg.solve(chol.T, np.linalg.solve(chol, grad))
         f1 = value(d)
         if np.isfinite(f1) and f1 <= f0:
-            return d, max(lam / 5.0, 1e-14)
+            return d, lam, max(lam / 5.0, 1e-14)
         lam *= 4.0
     return None
 
@@ -260,14 +263,18 @@ def fit_map(
             if step is None:
                 converged = True
                 break
-            d, lam = step
+            d, lam_used, lam = step
             z = z + d
             sigma = obj.best_sigma(z, config.sigma_floor)
             f2 = obj.value(z, sigma, eps)
-            small_step = float(np.max(np.abs(d))) < 1e-10 * (1.0 + float(np.max(np.abs(z))))
+            small_step = float(np.max(np.abs(d))) < 1e-12 * (1.0 + float(np.max(np.abs(z))))
             if f0 - f2 <= stage_tol * max(1.0, abs(f2)) or small_step:
-                converged = True
-                break
+                # A small decrease only means convergence if the step was (nearly) a Newton
+                # step; a heavily damped step is small anyway, so retry with less damping.
+                if lam_used <= 1e-6:
+                    converged = True
+                    break
+                lam = 1e-9
     k, m, delta, beta = obj.split(z)
     return Fit(
         k=float(k),
