@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.sources.wide import KEY_COLUMNS, rejected_rows, valid_rows
+from panelcast.sources.wide import KEY_COLUMNS, counts_array, day_columns, rejected_rows, valid_rows
 
 
 def quarantine(tables: dict[str, DataFrame]) -> DataFrame:
@@ -85,10 +85,17 @@ def negative_deltas(daily: DataFrame, measures: Sequence[str] = ("cases", "death
     return stacked
 
 
+def null_cells_per_state(wide: DataFrame, alias: str, prefix: str = "_") -> DataFrame:
+    """Null day cells per state, counted on the wide rows (no unpivot needed)."""
+    ok = valid_rows(wide)
+    cells = counts_array(ok, day_columns(ok, prefix))
+    nulls = F.size(F.filter(cells, lambda c: c.isNull()))
+    return ok.groupBy("state").agg(F.sum(nulls).cast("bigint").alias(alias))
+
+
 def panel_quality(
     cases_wide: DataFrame,
     deaths_wide: DataFrame,
-    long_rows: DataFrame,
     daily: DataFrame,
     duplicates: DataFrame,
     unmatched: DataFrame,
@@ -97,15 +104,14 @@ def panel_quality(
 
     Each measure is a small per-state aggregate; they are combined with
     outer joins on the state key (one row per state, tens of rows per side).
+    Null cells are counted per wide row, so the long table is never built.
     """
     states = (
         valid_rows(cases_wide).select("state").unionByName(valid_rows(deaths_wide).select("state")).distinct()
     )
     counties = valid_rows(cases_wide).groupBy("state").agg(F.count_distinct("county_fips_code").alias("n_counties"))
-    nulls = long_rows.where(F.col("counts").isNull()).groupBy("state").agg(
-        F.sum(F.when(F.col("measure") == "cases", 1).otherwise(0)).alias("null_case_cells"),
-        F.sum(F.when(F.col("measure") == "deaths", 1).otherwise(0)).alias("null_death_cells"),
-    )
+    null_cases = null_cells_per_state(cases_wide, "null_case_cells")
+    null_deaths = null_cells_per_state(deaths_wide, "null_death_cells")
     negatives = daily.groupBy("state").agg(
         F.sum(F.when(F.col("daily_cases") < 0, 1).otherwise(0)).alias("negative_daily_cases"),
         F.sum(F.when(F.col("daily_deaths") < 0, 1).otherwise(0)).alias("negative_daily_deaths"),
@@ -113,7 +119,7 @@ def panel_quality(
     repeated = duplicates.groupBy("state").agg(F.count(F.lit(1)).alias("repeated_keys"))
     missing = unmatched.groupBy("state").agg(F.count(F.lit(1)).alias("unmatched"))
     out = states
-    for part in (counties, nulls, negatives, repeated, missing):
+    for part in (counties, null_cases, null_deaths, negatives, repeated, missing):
         out = out.join(part, "state", "left")
     measures = [
         "n_counties",

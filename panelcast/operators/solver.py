@@ -204,16 +204,24 @@ class _Objective:
 def _damped_step(grad, hess, value, f0, lam):
     """Levenberg-Marquardt step that does not increase the objective, or None when none exists.
 
-    Returns (step, damping used, damping for the next step).
+    The Marquardt-scaled Hessian is diagonalised once, so each damping trial
+    is a cheap solve in its eigenbasis; a trial is rejected when the damped
+    matrix is not positive definite or the objective would rise. Returns
+    (step, damping used, damping for the next step).
     """
-    scale = np.maximum(np.abs(np.diag(hess)), 1e-12)
+    scale = np.sqrt(np.maximum(np.abs(np.diag(hess)), 1e-12))
+    scaled = hess / scale[:, None] / scale[None, :]
+    try:
+        eigval, eigvec = np.linalg.eigh(scaled)
+    except np.linalg.LinAlgError:
+        return None
+    g_rot = eigvec.T @ (grad / scale)
     while lam < 1e16:
-        try:
-            chol = np.linalg.cholesky(hess + lam * np.diag(scale))
-        except np.linalg.LinAlgError:
+        shifted = eigval + lam
+        if shifted.min() <= 1e-12 * max(1.0, float(np.abs(eigval).max())):
             lam *= 10.0
             continue
-        d = -np.linalg.solve(chol.T, np.linalg.solve(chol, grad))
+        d = -(eigvec @ (g_rot / shifted)) / scale
         f1 = value(d)
         if np.isfinite(f1) and f1 <= f0:
             return d, lam, max(lam / 5.0, 1e-14)

@@ -135,7 +135,7 @@ def significant_changepoints(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_one_state(spark: SparkSession, folder: str, state: str = "AL") -> DataFrame:
     """The whole forecast for one state, as its summary row."""
-    history = _history(spark, folder).where(F.col("state") == F.lit(state))
+    history = materialize(CountyTables(spark, folder).state_history(state=state), work_path(spark, "one_state_history"))
     out = state_forecast(spark, history, "one_state")
     return fc.summarize_forecast(out["predictions"], history, out["status"], STATE, PERIODS)
 

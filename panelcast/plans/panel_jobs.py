@@ -87,7 +87,6 @@ def panel_quality_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return quality.panel_quality(
         cases,
         deaths,
-        long_counts(cases, deaths),
         t.daily_panel(),
         quality.duplicate_keys({CASES: cases, DEATHS: deaths}),
         quality.unmatched_keys(cases, deaths),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.panel import cumulative_to_daily, join_measures, rollup_daily
+from panelcast.operators.panel import cumulative_to_daily, filter_one_series, join_measures, rollup_daily
 from panelcast.sources.wide import read_wide
 
 CASES = "county_cases_wide"
@@ -47,17 +47,24 @@ class CountyTables:
     def weather(self) -> DataFrame:
         return self.read(WEATHER)
 
-    def panel(self, bound: str | None = None) -> DataFrame:
-        """County x day cumulative cases and deaths (inner join of the two tables)."""
-        return join_measures(self.cases(), self.deaths(), bound)
+    def panel(self, bound: str | None = None, state: str | None = None) -> DataFrame:
+        """County x day cumulative cases and deaths (inner join of the two tables).
 
-    def daily_panel(self, bound: str | None = None) -> DataFrame:
+        ``bound`` keeps states sorting below it, ``state`` one state; both
+        filters reach the parquet scans.
+        """
+        cases, deaths = self.cases(), self.deaths()
+        if state is not None:
+            cases, deaths = filter_one_series(cases, state), filter_one_series(deaths, state)
+        return join_measures(cases, deaths, bound)
+
+    def daily_panel(self, bound: str | None = None, state: str | None = None) -> DataFrame:
         """The panel with daily_cases and daily_deaths."""
-        return cumulative_to_daily(self.panel(bound))
+        return cumulative_to_daily(self.panel(bound, state))
 
-    def state_history(self, bound: str | None = None) -> DataFrame:
+    def state_history(self, bound: str | None = None, state: str | None = None) -> DataFrame:
         """state, date, deaths, cases: daily values summed per state and day."""
-        return rollup_daily(self.daily_panel(bound))
+        return rollup_daily(self.daily_panel(bound, state))
 
     def county_history(self, bound: str | None = None) -> DataFrame:
         """state, county_fips_code, date, deaths, cases: county series, repeated rows summed."""

@@ -111,6 +111,19 @@ def dates_array(days: list[tuple[str, dt.date]]) -> Column:
     return F.expr("array(" + ", ".join(f"DATE'{day.isoformat()}'" for _, day in days) + ")")
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a wide table over all cores when its input splits are fewer than the cores.
+
+    Each wide row explodes into a thousand long rows, so an input read as one
+    split (one file, one row group) would unpivot in a single task. Only then
+    are the (few, wide) rows redistributed; a well-split input is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def unpivot_days(df: DataFrame, prefix: str = "_", value_name: str = "counts") -> DataFrame:
     """Long form of a validated wide table: ids, ``date``, counts; null cells kept.
 
@@ -119,8 +132,9 @@ def unpivot_days(df: DataFrame, prefix: str = "_", value_name: str = "counts") -
     """
     days = day_columns(df, prefix)
     ids = [F.col(c) for c in ID_COLUMNS]
-    zipped = F.arrays_zip(dates_array(days).alias("date"), counts_array(df, days).alias(value_name))
-    return df.select(*ids, F.inline(zipped))
+    return spread_rows(df.select(*ids, counts_array(df, days).alias("_counts"))).select(
+        *[F.col(c) for c in ID_COLUMNS], F.inline(F.arrays_zip(dates_array(days).alias("date"), F.col("_counts").alias(value_name)))
+    )
 
 
 @dataclass(frozen=True)
