@@ -124,6 +124,7 @@ class _Objective:
         self.sigma_var = config.sigma_prior_sd ** 2
         self.mult = config.multiplicative
         self.b = np.column_stack([self.t, np.ones(self.n), a])  # d g / d (k, m, delta)
+        self.jac = np.empty((self.n, self.b.shape[1] + self.p))  # reused every iteration
 
     def split(self, z):
         return z[0], z[1], z[2: 2 + self.s], z[2 + self.s:]
@@ -171,16 +172,19 @@ class _Objective:
         mu, g = self.mean(z)
         r = self.y - mu
         inv = 1.0 / (sigma * sigma)
+        nt = 2 + self.s
+        jac = self.jac
         if self.mult:
             q = 1.0 + self.x @ beta
-            jac = np.hstack([self.b * q[:, None], self.x * g[:, None]])
+            np.multiply(self.b, q[:, None], out=jac[:, :nt])
+            np.multiply(self.x, g[:, None], out=jac[:, nt:])
         else:
-            jac = np.hstack([self.b, self.x])
+            jac[:, :nt] = self.b
+            jac[:, nt:] = self.x
         grad = -(jac.T @ r) * inv
         hess = (jac.T @ jac) * inv
         if self.mult and self.p:
             cross = (self.b * r[:, None]).T @ self.x * inv
-            nt = 2 + self.s
             hess[:nt, nt:] -= cross
             hess[nt:, :nt] -= cross.T
         root = np.sqrt(delta * delta + eps * eps)
