@@ -156,11 +156,11 @@ def forecast_states_with_weather(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- backtests
 
 
-def _state_backtest(spark: SparkSession, history: DataFrame) -> DataFrame:
+def _state_backtest(spark: SparkSession, history: DataFrame, intervals: bool = False) -> DataFrame:
     folds = bt.folds(history, STATE)
     store = work_path(spark, "state_backtest_models")
     return materialize(
-        bt.backtest_forecasts(history, folds, STATE, "deaths", ["cases"], CONFIG, store),
+        bt.backtest_forecasts(history, folds, STATE, "deaths", ["cases"], CONFIG, store, intervals=intervals),
         work_path(spark, "state_backtest"),
     )
 
@@ -176,6 +176,12 @@ def backtest_rolling_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return bt.rolling_rmse(errors, STATE)
 
 
+def backtest_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of held-out deaths inside each fold's 80% band, per state and 30-day horizon bucket."""
+    backtest = _state_backtest(spark, _history(spark, folder), intervals=True)
+    return bt.interval_coverage(backtest, STATE)
+
+
 def error_chart_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every backtest point's absolute error with the rolling RMSE line, written by state."""
     backtest = _state_backtest(spark, _history(spark, folder))

@@ -180,3 +180,35 @@ def test_title_rounds_halves_to_even(spark):
     summary = spark.createDataFrame([Row(state="AL", past_mean=1234.25, forecast_mean=1000.0, mean_change=-0.5)])
     title = summary.select(report.forecast_title()).first()[0]
     assert title == "AL\nForecast -50.0% change over next 90 days, from 1,234.2 to 1,000.0"
+
+
+def test_interval_coverage_against_brute_force(spark):
+    """Coverage by horizon bucket equals a direct count; rows without an actual or a band are not scored."""
+    rows = []
+    for h in range(1, 71):
+        actual = h % 5  # bounds alternate between covering and missing on either side
+        lower, upper = (1.0, 3.0) if h % 3 else (0.0, 4.0)
+        rows.append(("A", h, actual, lower, upper))
+    rows += [("A", 12, None, 0.0, 9.0), ("A", 13, 2, None, None), ("B", 30, 3, 3.0, 3.0), ("B", 31, 3, 3.0, 3.0), ("B", 31, 3, 3.0, 3.0)]
+    frame = spark.createDataFrame(rows, "state string, horizon int, actual bigint, yhat_lower double, yhat_upper double")
+    got = {(r.state, r.horizon_from): r for r in bt.interval_coverage(frame, ["state"]).collect()}
+    scored = [r for r in rows if r[2] is not None and r[3] is not None]
+    expected = {}
+    for state, h, actual, lower, upper in scored:
+        key = (state, (h - 1) // 30 * 30 + 1)
+        e = expected.setdefault(key, {"n": 0, "in": 0, "lo": 0, "hi": 0, "w": 0.0})
+        e["n"] += 1
+        e["in"] += lower <= actual <= upper
+        e["lo"] += actual < lower
+        e["hi"] += actual > upper
+        e["w"] += upper - lower
+    assert set(got) == set(expected)
+    for key, e in expected.items():
+        r = got[key]
+        assert r.horizon_to == key[1] + 29
+        assert r.points == e["n"]
+        assert r.coverage == pytest.approx(e["in"] / e["n"])
+        assert r.below_share == pytest.approx(e["lo"] / e["n"])
+        assert r.above_share == pytest.approx(e["hi"] / e["n"])
+        assert r.mean_width == pytest.approx(e["w"] / e["n"])
+    assert got[("B", 1)].coverage == 1.0 and got[("B", 31)].points == 2

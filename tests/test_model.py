@@ -224,3 +224,19 @@ def test_changepoint_rows_match_the_grid():
     assert changepoint_rows(100, CONFIG).tolist()[:2] == [3, 6]
     assert changepoint_rows(100, CONFIG)[-1] == 79
     assert len(changepoint_rows(2, CONFIG)) == 0
+
+
+def test_backtest_bands_leave_forecasts_unchanged(spark):
+    """Asking for bands adds yhat_lower <= yhat <= yhat_upper and changes no forecast."""
+    pdf = planted("seasonal", n=800)
+    history = spark.createDataFrame(pdf[["key", "date", "y"]])
+    folds = bt.folds(history, ["key"])
+    plain = bt.backtest_forecasts(history, folds, ["key"], "y").toPandas()
+    banded = bt.backtest_forecasts(history, folds, ["key"], "y", intervals=True).toPandas()
+    assert len(plain) == len(banded) > 0
+    merged = plain.merge(banded, on=["key", "cutoff", "date"], suffixes=("", "_b"))
+    assert np.allclose(merged["yhat"], merged["yhat_b"])
+    assert (banded["yhat_lower"] <= banded["yhat"]).all() and (banded["yhat"] <= banded["yhat_upper"]).all()
+    coverage = bt.interval_coverage(spark.createDataFrame(banded), ["key"]).toPandas()
+    assert coverage["points"].sum() == banded["actual"].notna().sum()
+    assert (coverage["coverage"] > 0.5).all()
