@@ -36,15 +36,20 @@ def _county_history(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(CountyTables(spark, folder).county_history(), work_path(spark, "county_history"))
 
 
-def state_forecast(spark: SparkSession, history: DataFrame, name: str = "state_forecast", regressors=("cases",)) -> dict:
-    """Regressor and target fits for every state, stored, with predictions materialized."""
+def series_forecast(spark: SparkSession, history: DataFrame, keys: list[str], name: str, regressors=("cases",)) -> dict:
+    """Regressor and target fits for every series of ``keys``, stored, with predictions materialized."""
     stores = {"regressors": work_path(spark, f"{name}_regressor_models"), "target": work_path(spark, f"{name}_models")}
-    out = fc.forecast_with_regressors(history, STATE, "deaths", list(regressors), PERIODS, CONFIG, stores)
+    out = fc.forecast_with_regressors(history, keys, "deaths", list(regressors), PERIODS, CONFIG, stores)
     out["predictions"] = materialize(out["predictions"], work_path(spark, f"{name}_predictions"))
-    out["status"] = fc.model_status(out["models"], STATE, out["regressor_models"])
+    out["status"] = fc.model_status(out["models"], keys, out["regressor_models"])
     return out
 
 
+def state_forecast(spark: SparkSession, history: DataFrame, name: str = "state_forecast", regressors=("cases",)) -> dict:
+    """Regressor and target fits for every state, stored, with predictions materialized."""
+    return series_forecast(spark, history, STATE, name, regressors)
+
+
 # ---------------------------------------------------------------- model features
 
 
@@ -266,6 +271,19 @@ def county_forecast_summary(spark: SparkSession, folder: str, out: str | None =
     return sinks.write_partitioned(summary, f"{root}/summary", ["state"])
 
 
+def county_forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county: daily deaths forecast with 80% bounds, observed cases in the past and forecast cases after.
+
+    The county grain of forecast_deaths_with_regressors: every county's cases
+    are forecast on their own, deaths are fitted on observed cases and
+    predicted on the splice. Both fit stages group by county, so a task holds
+    one county's days at a time.
+    """
+    history = _county_history(spark, folder)
+    run = series_forecast(spark, history, COUNTY, "county_intervals")
+    return report.prediction_table(run["predictions"], history, COUNTY, "deaths")
+
+
 def forecast_univariate_counties(spark: SparkSession, folder: str) -> DataFrame:
     """Every county's daily deaths forecast from its own history, with bounds."""
     history = _county_history(spark, folder)

@@ -240,3 +240,19 @@ def test_backtest_bands_leave_forecasts_unchanged(spark):
     coverage = bt.interval_coverage(spark.createDataFrame(banded), ["key"]).toPandas()
     assert coverage["points"].sum() == banded["actual"].notna().sum()
     assert (coverage["coverage"] > 0.5).all()
+
+
+def test_county_intervals_cover_every_county_and_future_day(spark, small_folder):
+    """Each county with a fitted model gets its history plus 90 future days, bounds around the forecast."""
+    from panelcast.plans import forecast_jobs, panel_jobs
+
+    table = forecast_jobs.county_forecast_intervals(spark, small_folder).toPandas()
+    panel = panel_jobs.county_daily_panel(spark, small_folder).select("state", "county_fips_code").distinct().count()
+    counties = table[["state", "county_fips_code"]].drop_duplicates()
+    assert 0 < len(counties) <= panel
+    future = table[table["is_future"]]
+    assert (future.groupby(["state", "county_fips_code"]).size() == 90).all()
+    assert future["actual"].isna().all()
+    banded = table.dropna(subset=["yhat"])
+    assert (banded["yhat_lower"] <= banded["yhat"]).all() and (banded["yhat"] <= banded["yhat_upper"]).all()
+    assert not table.duplicated(["state", "county_fips_code", "date"]).any()
