@@ -140,6 +140,9 @@ def fit_series(
     return row
 
 
+_SLOT = "_fit_slot"
+
+
 def _fit_group(pdf: pd.DataFrame, keys, date, target, regressors, config, columns) -> pd.DataFrame:
     row = fit_series(pdf, keys, date, target, regressors, config)
     return pd.DataFrame([[row.get(c) for c in columns]], columns=columns)
@@ -172,4 +175,13 @@ def fit_models(
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_group(pdf, key_list, date, target, reg_list, config, columns)
 
-    return narrow.repartition(n, *keys).groupBy(*keys).applyInPandas(fn, schema)
+    # Spread the fits over n tasks by a slot derived from the keys. A plain
+    # repartition on the keys is dropped by the planner when the input is
+    # already hashed on some of them (after a join on the series key), and
+    # the remaining shuffle is then coalesced by size, which can leave every
+    # fit of a small input in one task. Grouping by the slot as well keeps
+    # the groups identical (the slot is a function of the keys) and lets the
+    # fit stage reuse this shuffle.
+    slot = F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int").alias(_SLOT)
+    spread = narrow.select(slot, *narrow.columns).repartition(n, _SLOT)
+    return spread.groupBy(_SLOT, *keys).applyInPandas(fn, schema)
