@@ -256,3 +256,20 @@ def test_county_intervals_cover_every_county_and_future_day(spark, small_folder)
     banded = table.dropna(subset=["yhat"])
     assert (banded["yhat_lower"] <= banded["yhat"]).all() and (banded["yhat"] <= banded["yhat_upper"]).all()
     assert not table.duplicated(["state", "county_fips_code", "date"]).any()
+
+
+def test_interval_coverage_on_odd_tables(spark, odd_folder):
+    """Over tables with nulls and repeated keys every scored held-out point lands in exactly one bucket and one of inside, below, above."""
+    from panelcast.plans import forecast_jobs
+
+    coverage = forecast_jobs.backtest_interval_coverage(spark, odd_folder).toPandas()
+    backtest = forecast_jobs.backtest_forecasts(spark, odd_folder).toPandas()
+    assert len(coverage) > 0
+    shares = coverage["coverage"] + coverage["below_share"] + coverage["above_share"]
+    assert np.allclose(shares, 1.0)
+    assert ((coverage["coverage"] >= 0) & (coverage["coverage"] <= 1)).all()
+    assert (coverage["horizon_to"] - coverage["horizon_from"] == 29).all()
+    assert (coverage["mean_width"] > 0).all()
+    scored = backtest.dropna(subset=["actual", "yhat"])
+    assert coverage["points"].sum() == len(scored)
+    assert set(coverage["state"]) == set(scored["state"])
