@@ -92,13 +92,18 @@ def epoch_days(column: str | Column) -> Column:
     return F.unix_date(c.cast("date")).cast("double")
 
 
-def fourier_terms(day: Column, period: float, order: int) -> Column:
-    """Array [sin(2*pi*1*d/P), cos(2*pi*1*d/P), ..., sin(2*pi*J*d/P), cos(2*pi*J*d/P)]."""
+def fourier_term_list(day: Column, period: float, order: int) -> list[Column]:
+    """[sin(2*pi*1*d/P), cos(2*pi*1*d/P), ..., sin(2*pi*J*d/P), cos(2*pi*J*d/P)] as separate columns."""
     terms = []
     for j in range(1, order + 1):
         angle = F.lit(2.0 * math.pi * j) * day / F.lit(float(period))
         terms += [F.sin(angle), F.cos(angle)]
-    return F.array(*terms)
+    return terms
+
+
+def fourier_terms(day: Column, period: float, order: int) -> Column:
+    """Array [sin(2*pi*1*d/P), cos(2*pi*1*d/P), ..., sin(2*pi*J*d/P), cos(2*pi*J*d/P)]."""
+    return F.array(*fourier_term_list(day, period, order))
 
 
 def format_thousands(value: Column, decimals: int = 1) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import fourier_terms
+from panelcast.functions.columns import fourier_term_list, fourier_terms
 from panelcast.operators.solver import WEEK, YEAR, ModelConfig
 
 
@@ -38,6 +38,15 @@ def seasonal_columns(date: str = "date", config: ModelConfig = ModelConfig()) ->
     }
 
 
+def seasonal_term_lists(date: str = "date", config: ModelConfig = ModelConfig()) -> dict:
+    """weekly and yearly Fourier terms of a date column as lists of scalar columns."""
+    day = F.unix_date(F.col(date)).cast("double")
+    return {
+        "weekly": fourier_term_list(day, WEEK, config.weekly_order),
+        "yearly": fourier_term_list(day, YEAR, config.yearly_order),
+    }
+
+
 def seasonal_features(calendar: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
     """One row per distinct calendar date with its epoch day and Fourier terms."""
     dates = calendar.select("date").distinct()

@@ -1,8 +1,11 @@
 """Prediction and intervals from model rows, entirely as Spark expressions.
 
 A calendar (key, date, regressor values) is joined to the model table on the
-key; trend, seasonal and regressor parts are array expressions over the
-model's coefficient arrays, evaluated inside whole-stage codegen.
+key; trend, seasonal and regressor parts are sums over the model's
+coefficient arrays. The arrays have lengths bounded by the model settings
+(changepoints, Fourier orders, regressors), so the sums are written out term
+by term with ``get``: plain arithmetic that whole-stage codegen compiles,
+where higher-order array functions would be evaluated row by row outside it.
 """
 
 from __future__ import annotations
@@ -13,13 +16,24 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.calendar import seasonal_columns
+from panelcast.operators.calendar import seasonal_term_lists
 from panelcast.operators.solver import ModelConfig
 
 
-def _dot(values: Column, coefs: Column) -> Column:
-    """Sum of element-wise products of two equal-length double arrays (0 when empty)."""
-    return F.aggregate(F.zip_with(values, coefs, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+def _dot(values: Sequence[Column], coefs: Column, offset: int = 0) -> Column:
+    """sum_j values[j] * coefs[offset + j], summed left to right from 0."""
+    total = F.lit(0.0)
+    for j, v in enumerate(values):
+        total = total + v * F.get(coefs, offset + j)
+    return total
+
+
+def _checked_changepoints(config: ModelConfig) -> Column:
+    """Fails the query when a model row has more changepoints than the settings allow."""
+    return F.when(
+        F.size(F.col("delta")) > F.lit(config.n_changepoints),
+        F.raise_error(F.lit(f"model has more than {config.n_changepoints} changepoints; predict with the settings of the fit")),
+    )
 
 
 def scaled_time(date: Column) -> Column:
@@ -27,14 +41,12 @@ def scaled_time(date: Column) -> Column:
     return F.datediff(date, F.col("first_date")).cast("double") / F.datediff(F.col("last_date"), F.col("first_date")).cast("double")
 
 
-def trend_expression(t: Column) -> Column:
-    """m + k t + sum_i delta_i max(t - s_i, 0) on the scaled target."""
-    hinges = F.aggregate(
-        F.zip_with(F.col("delta"), F.col("cp_t"), lambda d, s: d * F.greatest(t - s, F.lit(0.0))),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-    return F.col("m") + F.col("k") * t + hinges
+def trend_expression(t: Column, config: ModelConfig = ModelConfig()) -> Column:
+    """m + k t + sum_i delta_i max(t - s_i, 0) on the scaled target (missing changepoints add 0)."""
+    hinges = F.lit(0.0)
+    for i in range(config.n_changepoints):
+        hinges = hinges + F.coalesce(F.get(F.col("delta"), i) * F.greatest(t - F.get(F.col("cp_t"), i), F.lit(0.0)), F.lit(0.0))
+    return F.coalesce(_checked_changepoints(config), F.col("m") + F.col("k") * t + hinges)
 
 
 def predict_components(
@@ -48,22 +60,39 @@ def predict_components(
 
     ``calendar`` carries the keys, ``date`` and one column per regressor (raw
     values; they are standardized with the model's own mean and sd). Extra
-    calendar columns pass through.
+    calendar columns pass through. Of the model only the scalars the band
+    needs follow each row (y_scale, sigma, the changepoint count and mean
+    size), not the coefficient arrays.
     """
-    ok = models.where(F.col("status") == "ok")
+    ok = models.where(F.col("status") == "ok").select(
+        *keys,
+        "first_date",
+        "last_date",
+        "y_scale",
+        "k",
+        "m",
+        "delta",
+        "cp_t",
+        "beta",
+        "sigma",
+        "reg_mean",
+        "reg_sd",
+        F.size(F.col("delta")).alias("_cp_count"),
+        _mean_abs_change(config).alias("_cp_scale"),
+    )
     joined = calendar.join(ok, list(keys))
-    season = seasonal_columns("date", config)
+    season = seasonal_term_lists("date", config)
     n_week = 2 * config.weekly_order
     n_year = 2 * config.yearly_order
     t = scaled_time(F.col("date"))
-    weekly = _dot(season["weekly"], F.slice(F.col("beta"), 1, n_week)) if n_week else F.lit(0.0)
-    yearly = _dot(season["yearly"], F.slice(F.col("beta"), n_week + 1, n_year)) if n_year else F.lit(0.0)
+    weekly = _dot(season["weekly"], F.col("beta"), 0)
+    yearly = _dot(season["yearly"], F.col("beta"), n_week)
     extra = F.lit(0.0)
     for i, r in enumerate(regressors):
         coef = F.element_at(F.col("beta"), n_week + n_year + i + 1)
         standardized = (F.col(r).cast("double") - F.element_at(F.col("reg_mean"), i + 1)) / F.element_at(F.col("reg_sd"), i + 1)
         extra = extra + coef * standardized
-    trend = F.col("y_scale") * trend_expression(t)
+    trend = F.col("y_scale") * trend_expression(t, config)
     with_parts = joined.withColumns(
         {"_t": t, "trend": trend, "weekly": weekly, "yearly": yearly, "extra": extra}
     )
@@ -71,7 +100,17 @@ def predict_components(
         yhat = F.col("trend") * (F.lit(1.0) + F.col("weekly") + F.col("yearly") + F.col("extra"))
     else:
         yhat = F.col("trend") + F.col("y_scale") * (F.col("weekly") + F.col("yearly") + F.col("extra"))
-    return with_parts.withColumn("yhat", yhat)
+    parts = ["_t", "trend", "weekly", "yearly", "extra", "yhat", "y_scale", "sigma", "_cp_count", "_cp_scale"]
+    return with_parts.withColumn("yhat", yhat).select(*calendar.columns, *parts)
+
+
+def _mean_abs_change(config: ModelConfig) -> Column:
+    """mean(|delta|) of a model row, 0 without changepoints."""
+    abs_sum = F.lit(0.0)
+    for i in range(config.n_changepoints):
+        abs_sum = abs_sum + F.coalesce(F.abs(F.get(F.col("delta"), i)), F.lit(0.0))
+    s = F.size(F.col("delta")).cast("double")
+    return F.when(s > 0, F.coalesce(_checked_changepoints(config), abs_sum) / s).otherwise(F.lit(0.0))
 
 
 def with_intervals(predicted: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
@@ -85,8 +124,8 @@ def with_intervals(predicted: DataFrame, config: ModelConfig = ModelConfig()) ->
     summed variance.
     """
     z = NormalDist().inv_cdf(0.5 + config.interval_width / 2.0)
-    s = F.size(F.col("delta")).cast("double")
-    lam = F.when(s > 0, F.aggregate(F.col("delta"), F.lit(0.0), lambda acc, d: acc + F.abs(d)) / s).otherwise(F.lit(0.0))
+    s = F.col("_cp_count").cast("double")
+    lam = F.col("_cp_scale")
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
     trend_var = F.lit(2.0 / 3.0) * s * lam * lam * h * h * h
     if config.multiplicative:
