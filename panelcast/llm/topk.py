@@ -105,8 +105,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     rotation = spark.sparkContext.broadcast(_rotation(vectors, dims))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.concat(batches)
-        for block, rows in held.groupby("block"):
+        held = list(batches)
+        if not held:
+            return
+        for block, rows in pd.concat(held).groupby("block"):
             matrix = _matrix(rows["vector"], dims)
             lengths = np.linalg.norm(matrix, axis=1)
             order = np.argsort(-lengths, kind="stable")
