@@ -124,7 +124,7 @@ def _finder(docs: DataFrame, benchmark: pd.DataFrame, least_score: float) -> Col
     hasher = WordHasher()
     items = [hasher.words(text) for text in benchmark["text"]]
     grams = [ngram_hashes(words, SEED_WORDS) for words in items]
-    owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
+    owner = np.repeat(np.arange(len(items)), np.array([len(g) for g in grams], int))
     offset = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, int)]).astype(int)
     every = np.concatenate(grams or [np.empty(0)]).astype(np.uint64)
     if not len(every):

@@ -41,12 +41,12 @@ def learn_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENT
     About ``sample_documents`` texts per language are drawn by a hash of
     doc_id; null languages and texts over ``SAMPLE_CHARS`` take no part, and
     equal texts count once. Mislabelled texts would spoil a dictionary, so each
-    half of the sample is checked with dictionaries of the other. Raises an error if no labelled text is left.
+    half of the sample is checked with dictionaries of the other.
     """
     usable = labelled.where(f"lang is not null and length(text) between 1 and {SAMPLE_CHARS}")
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return {}
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_documents / n))))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = usable.where(draw < shares[F.col("lang")]).select("lang", "text").distinct().toPandas()
@@ -99,7 +99,7 @@ def language_column(docs: DataFrame, dictionaries: dict[str, bytes], text: str =
     """A struct (lang, score, accepted) for each whole text.
 
     ``lang`` is the best language, or ``und`` for a text that is null or has
-    no letter; ``score`` (0 to 1) is its margin over the second best, and
+    no letter, and for all texts if no language was learned; ``score`` (0 to 1) is its margin over the second best, and
     ``accepted`` tells whether that is at least ``LEAST_MARGIN``. Ties go to
     the first language by name, with score 0.
     """
