@@ -1,8 +1,8 @@
 """Composed forecasts for any keyed daily panel: regressor cascade, target forecast, summaries.
 
 Every fit goes through :func:`fit_or_resume`, which stores the model table
-and, when the store already holds some keys, fits only the missing ones; a
-stopped job resumes without refitting finished series, and every later step
+and, when the store already holds some series, fits only new and changed ones;
+a stopped job resumes without refitting finished series, and every later step
 reads stored models instead of re-running the pandas stage.
 """
 
@@ -10,21 +10,38 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import future_calendar
 from panelcast.operators.model import fit_models
 from panelcast.operators.predict import predict_components, with_intervals
 from panelcast.operators.solver import ModelConfig
+from panelcast.session import materialize, work_path
 
+FINGERPRINT = "fingerprint"
+#: Parts in which a job that is meant to be resumed commits its fits.
+RESUMABLE_BATCHES = 4
 
-def _exists(df_session, path: str) -> bool:
-    jvm = df_session.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(df_session.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
+def series_fingerprints(
+    df: DataFrame, keys: Sequence[str], date: str, target: str, regressors: Sequence[str], config: ModelConfig
+) -> DataFrame:
+    """(keys, fingerprint): changes with any row of the series, its regressors or the model settings."""
+    row = F.xxhash64(F.col(date).cast("date"), *[F.col(c).cast("double") for c in (target, *regressors)])
+    settings = F.lit(repr((list(regressors), config)))
+    return df.groupBy(*keys).agg(
+        F.xxhash64(settings, F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftrightunsigned(row, 32))).alias(FINGERPRINT)
+    )
 
 
 def fit_or_resume(
@@ -35,24 +52,29 @@ def fit_or_resume(
     regressors: Sequence[str] = (),
     config: ModelConfig = ModelConfig(),
     store: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Fit one model per key, writing the model table to ``store`` when given.
 
-    With an existing store, keys already in it are not refitted: only the
-    keys of ``df`` missing from the store are fitted and appended (each
-    append is its own committed write, so a stop loses at most one batch).
+    Each stored model carries a fingerprint of the rows and settings it was
+    fitted with. Keys whose fingerprint is in the store are not fitted again;
+    new keys and changed series are. Fits are committed in ``batches`` parts
+    by a hash of the key, so a stopped job loses at most one part.
     Without a store the result is the lazy fit, to be persisted by the caller.
     """
     if store is None:
         return fit_models(df, keys, date, target, regressors, config)
-    spark = df.sparkSession
-    if _exists(spark, store):
-        done = spark.read.parquet(store).select(*keys)
-        todo = df.join(done.distinct(), list(keys), "left_anti")
-        fit_models(todo, keys, date, target, regressors, config).write.mode("append").parquet(store)
-    else:
-        fit_models(df, keys, date, target, regressors, config).write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+    spark, on = df.sparkSession, [*keys, FINGERPRINT]
+    wanted = materialize(series_fingerprints(df, keys, date, target, regressors, config), work_path(spark, "fingerprints"))
+    for batch in range(batches):
+        todo = wanted.where(F.pmod(F.xxhash64(F.lit("batch"), *keys), F.lit(batches)) == batch)
+        if _exists(spark, store):
+            todo = materialize(todo.join(spark.read.parquet(store).select(*on), on, "left_anti"), work_path(spark, "to_fit"))
+            if todo.isEmpty():
+                continue
+        models = fit_models(df.join(todo.select(*keys), list(keys), "left_semi"), keys, date, target, regressors, config)
+        models.join(todo, list(keys)).write.mode("append").parquet(store)
+    return spark.read.parquet(store).join(wanted, on, "left_semi").drop(FINGERPRINT)
 
 
 def stack_regressors(history: DataFrame, keys: Sequence[str], regressors: Sequence[str]) -> DataFrame:
@@ -84,6 +106,7 @@ def forecast_regressors(
     config: ModelConfig = ModelConfig(),
     store: str | None = None,
     calendar: DataFrame | None = None,
+    batches: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """(models, values): each regressor forecast on its own, spliced with its observed values.
 
@@ -91,16 +114,18 @@ def forecast_regressors(
     values win wherever they exist, forecasts fill the rest.
     """
     if not regressors:
-        empty = history.sparkSession.createDataFrame([], "regressor string, date date, value double, is_forecast boolean")
+        empty = history.limit(0).select(
+            *keys, F.lit("").alias("regressor"), "date", F.lit(0.0).alias("value"), F.lit(True).alias("is_forecast")
+        )
         return None, empty
     long = stack_regressors(history, keys, regressors)
     rkeys = [*keys, "regressor"]
-    models = fit_or_resume(long, rkeys, "date", "value", (), config, store)
+    models = fit_or_resume(long, rkeys, "date", "value", (), config, store, batches)
     base = calendar if calendar is not None else future_calendar(history, keys, periods)
     names = F.explode(F.array(*[F.lit(r) for r in regressors])).alias("regressor")
     cal = base.select(*keys, "date", "is_future", names)
-    predicted = predict_components(cal.where(F.col("is_future")), models, rkeys, (), config).select(*rkeys, "date", "yhat")
     observed = long.where(F.col("value").isNotNull()).groupBy(*rkeys, "date").agg(F.first("value").alias("_obs"))
+    predicted = predict_components(cal, models, rkeys, (), config).select(*rkeys, "date", "yhat")
     spliced = cal.join(observed, [*rkeys, "date"], "left").join(predicted, [*rkeys, "date"], "left")
     values = spliced.select(
         *rkeys,
@@ -124,17 +149,27 @@ def forecast_with_regressors(
     periods: int = 90,
     config: ModelConfig = ModelConfig(),
     stores: dict[str, str] | None = None,
+    skip_incomplete: bool = False,
+    batches: int = 1,
 ) -> dict[str, DataFrame]:
     """Regressor forecasts, then the target fitted on observed regressors and predicted on the splice.
 
+    A null regressor makes the series' fit fail, or, with ``skip_incomplete``,
+    leaves its row out of all fits; the row is then predicted with the
+    regressor's own model.
+
     Returns the two model tables, the spliced regressor values and the
     target predictions with bounds (history and future rows).
     """
     stores = stores or {}
     fit_rows = history.where(F.col(target).isNotNull())
     calendar = future_calendar(fit_rows, keys, periods)
-    reg_models, values = forecast_regressors(history, keys, regressors, periods, config, stores.get("regressors"), calendar)
-    models = fit_or_resume(history, keys, "date", target, regressors, config, stores.get("target"))
+    observed = history
+    if skip_incomplete:
+        complete = reduce(and_, [F.col(r).isNotNull() for r in regressors], F.lit(True))
+        observed = history.withColumns({c: F.when(complete, F.col(c)) for c in (target, *regressors)})
+    reg_models, values = forecast_regressors(observed, keys, regressors, periods, config, stores.get("regressors"), calendar, batches)
+    models = fit_or_resume(observed, keys, "date", target, regressors, config, stores.get("target"), batches)
     if regressors:
         cal = calendar.join(regressor_calendar(values, keys, regressors), [*keys, "date"], "left")
     else:

@@ -115,6 +115,8 @@ def fit_series(
     values = [fit.k, fit.m, fit.sigma, fit.log_posterior, *fit.delta, *fit.beta]
     if not np.all(np.isfinite(values)):
         return _error_row(key_values, "error: solver did not reach a finite optimum", n, regressors)
+    if not fit.converged:
+        return _error_row(key_values, f"error: no optimum within {fit.iterations} iterations", n, regressors)
     cp_dates = pd.to_datetime(rows[date].to_numpy()[cp_idx]).date if len(cp_idx) else []
     row = dict(key_values)
     row.update(

@@ -48,6 +48,7 @@ def join_measures(
     deaths_wide: DataFrame,
     bound: str | None = None,
     prefix: str = "_",
+    last_days: int | None = None,
 ) -> DataFrame:
     """County-by-day panel of cumulative cases and deaths (inner join on state, county, date).
 
@@ -56,19 +57,22 @@ def join_measures(
     a thousand times fewer rows cross the shuffle, and each joined pair is
     exploded once over the days both tables carry. Duplicate keys multiply
     (m x n rows), unmatched keys drop out, and descriptive columns come from
-    the cases row.
+    the cases row. With ``last_days`` only the latest so many day columns
+    are read.
     """
     cases_ok = valid_rows(filter_key_below(cases_wide, bound))
     deaths_ok = valid_rows(filter_key_below(deaths_wide, bound))
     death_days = {day: name for name, day in day_columns(deaths_ok, prefix)}
     shared = [(name, day) for name, day in day_columns(cases_ok, prefix) if day in death_days]
+    if last_days:
+        shared = sorted(shared, key=lambda column: column[1])[-last_days:]
     deaths_shared = [(death_days[day], day) for _, day in shared]
 
     left = cases_ok.select(*[F.col(c) for c in ID_COLUMNS], counts_array(cases_ok, shared).alias("_cases"))
     right = deaths_ok.select(*[F.col(c) for c in KEY_COLUMNS], counts_array(deaths_ok, deaths_shared).alias("_deaths"))
     # Both sides grow with the data, so the join shuffles wide rows on the county
     # key; the per-county window downstream reuses that partitioning.
-    joined = left.join(right.hint("shuffle_hash"), list(KEY_COLUMNS), "inner")
+    joined = left.join(right, list(KEY_COLUMNS), "inner")
     zipped = F.arrays_zip(dates_array(shared).alias("date"), F.col("_cases").alias("cases"), F.col("_deaths").alias("deaths"))
     return joined.select(*[F.col(c) for c in ID_COLUMNS], F.inline(zipped))
 
@@ -105,11 +109,6 @@ def rollup_daily(
     return aggregated.select(*keys, date, *[dst for _, dst in outputs])
 
 
-def count_distinct_keys(df: DataFrame, column: str = "state") -> DataFrame:
-    """Exact number of distinct values, null counting as one value."""
-    return df.select(column).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-
-
 def series_extent(history: DataFrame, keys: Sequence[str] = ("state",), date: str = "date") -> DataFrame:
     """First and last date, row count and calendar gaps of each series."""
     return history.groupBy(*keys).agg(
@@ -120,23 +119,3 @@ def series_extent(history: DataFrame, keys: Sequence[str] = ("state",), date: st
         "gaps",
         (F.datediff("last_date", "first_date") + 1 - F.col("n_days")).cast("bigint"),
     )
-
-
-def tail_periods(
-    df: DataFrame,
-    periods: int,
-    keys: Sequence[str] = ("state",),
-    date: str = "date",
-) -> DataFrame:
-    """Tag each row with its position from the end of its series (1 = latest row)."""
-    window = Window.partitionBy(*keys).orderBy(F.col(date).desc())
-    return df.withColumn("_pos_from_end", F.row_number().over(window)).withColumn(
-        "_block", F.ceil(F.col("_pos_from_end") / F.lit(periods)).cast("int")
-    )
-
-
-def partition_by_key(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Hash-partition by the series key, with an explicit count when given."""
-    if partitions:
-        return df.repartition(partitions, *keys)
-    return df.repartition(*keys)

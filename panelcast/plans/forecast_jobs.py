@@ -16,9 +16,8 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import report
 from panelcast.operators.calendar import changepoint_grid, future_calendar, scale_series, seasonal_features
 from panelcast.operators.model import PUBLIC_MODEL_COLUMNS
-from panelcast.operators.predict import predict_components
 from panelcast.operators.solver import ModelConfig
-from panelcast.plans.tables import CountyTables
+from panelcast.plans.tables import CountyTables, WideSource
 from panelcast.session import materialize, work_path
 from panelcast.sources import sinks
 
@@ -36,10 +35,10 @@ def _county_history(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(CountyTables(spark, folder).county_history(), work_path(spark, "county_history"))
 
 
-def series_forecast(spark: SparkSession, history: DataFrame, keys: list[str], name: str, regressors=("cases",)) -> dict:
+def series_forecast(spark: SparkSession, history: DataFrame, keys: list[str], name: str, regressors=("cases",), skip_incomplete=False) -> dict:
     """Regressor and target fits for every series of ``keys``, stored, with predictions materialized."""
     stores = {"regressors": work_path(spark, f"{name}_regressor_models"), "target": work_path(spark, f"{name}_models")}
-    out = fc.forecast_with_regressors(history, keys, "deaths", list(regressors), PERIODS, CONFIG, stores)
+    out = fc.forecast_with_regressors(history, keys, "deaths", list(regressors), PERIODS, CONFIG, stores, skip_incomplete)
     out["predictions"] = materialize(out["predictions"], work_path(spark, f"{name}_predictions"))
     out["status"] = fc.model_status(out["models"], keys, out["regressor_models"])
     return out
@@ -98,10 +97,15 @@ def naive_backtest_rmse(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- fitted models
 
 
-def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
-    """One model row per state: deaths on trend, seasonality and cases."""
+def fit_series_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One model row per state: deaths on trend, seasonality and cases.
+
+    The model table is stored at ``out``. Jobs that take the same folder for
+    their models, such as ``significant_changepoints`` and, as its "models",
+    ``forecast_all_states``, reuse it without fitting again.
+    """
     history = _history(spark, folder)
-    models = fc.fit_or_resume(history, STATE, "date", "deaths", ["cases"], CONFIG, work_path(spark, "state_models"))
+    models = fc.fit_or_resume(history, STATE, "date", "deaths", ["cases"], CONFIG, out or work_path(spark, "state_models"))
     return models.select(*STATE, *PUBLIC_MODEL_COLUMNS)
 
 
@@ -131,10 +135,10 @@ def forecast_deaths_with_regressors(spark: SparkSession, folder: str) -> DataFra
     return report.prediction_table(out["predictions"], history, STATE, "deaths")
 
 
-def significant_changepoints(spark: SparkSession, folder: str) -> DataFrame:
-    """Changepoint dates where a state's fitted slope changes by at least 0.01."""
+def significant_changepoints(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Changepoint dates where a state's fitted slope changes by at least 0.01; ``models`` is a stored model table."""
     history = _history(spark, folder)
-    models = fc.fit_or_resume(history, STATE, "date", "deaths", ["cases"], CONFIG, work_path(spark, "state_models"))
+    models = fc.fit_or_resume(history, STATE, "date", "deaths", ["cases"], CONFIG, models or work_path(spark, "state_models"))
     return report.significant_changepoints(models, STATE)
 
 
@@ -146,15 +150,17 @@ def forecast_one_state(spark: SparkSession, folder: str, state: str = "AL") -> D
 
 
 def forecast_states_with_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Deaths forecast with cases, temperature and humidity as regressors, per state."""
+    """Deaths forecast with cases, temperature and humidity as regressors, per state.
+
+    Days without weather take no part in the fits, but stay in the history
+    that the summary is about.
+    """
     from panelcast.operators.analytics import attach_weather
 
     t = CountyTables(spark, folder)
     regs = ["cases", "mean_temp_c", "relative_humidity"]
-    joined = attach_weather(t.state_history(), t.weather())
-    complete = joined.where(F.col("mean_temp_c").isNotNull() & F.col("relative_humidity").isNotNull() & F.col("cases").isNotNull())
-    history = materialize(complete, work_path(spark, "weather_history"))
-    out = state_forecast(spark, history, "weather_forecast", regs)
+    history = materialize(attach_weather(t.state_history(), t.weather()), work_path(spark, "weather_history"))
+    out = series_forecast(spark, history, STATE, "weather_forecast", regs, skip_incomplete=True)
     return fc.summarize_forecast(out["predictions"], history, out["status"], STATE, PERIODS)
 
 
@@ -219,18 +225,23 @@ def forecast_all_states(
     folder: str,
     bound: str | None = None,
     out: str | None = None,
+    sources: dict[str, WideSource] | None = None,
 ) -> DataFrame:
     """The full run: every state forecast, summarized, ranked and exported.
 
+    ``sources`` names other places for the wide tables, such as JSON lines or
+    warehouse tables, see ``CountyTables``.
+
     Writes, under ``out``: the summary rows as JSON lines, the one-row global
     summary, and the forecast and error chart tables partitioned by state.
     Model tables live under ``out`` too, so rerunning with the same ``out``
-    after a stop reuses every model already fitted.
+    after a stop reuses every model already fitted to the same rows.
     """
     root = out or work_path(spark, "forecast_run")
-    history = materialize(CountyTables(spark, folder).state_history(bound), f"{root}/history")
+    history = materialize(CountyTables(spark, folder, sources or {}).state_history(bound), f"{root}/history")
     stores = {"regressors": f"{root}/regressor_models", "target": f"{root}/models"}
-    run = fc.forecast_with_regressors(history, STATE, "deaths", ["cases"], PERIODS, CONFIG, stores)
+    batches = fc.RESUMABLE_BATCHES if out else 1
+    run = fc.forecast_with_regressors(history, STATE, "deaths", ["cases"], PERIODS, CONFIG, stores, batches=batches)
     predictions = materialize(run["predictions"], f"{root}/predictions")
     status = fc.model_status(run["models"], STATE, run["regressor_models"])
     summary = materialize(fc.summarize_forecast(predictions, history, status, STATE, PERIODS), f"{root}/summary_table")
@@ -264,13 +275,19 @@ def county_forecast_summary(spark: SparkSession, folder: str, out: str | None =
     history = _county_history(spark, folder)
     root = out or work_path(spark, "county_forecast")
     stores = {"regressors": f"{root}/regressor_models", "target": f"{root}/models"}
-    run = fc.forecast_with_regressors(history, COUNTY, "deaths", ["cases"], PERIODS, CONFIG, stores)
+    batches = fc.RESUMABLE_BATCHES if out else 1
+    run = fc.forecast_with_regressors(history, COUNTY, "deaths", ["cases"], PERIODS, CONFIG, stores, batches=batches)
     predictions = materialize(run["predictions"], f"{root}/predictions")
     status = fc.model_status(run["models"], COUNTY, run["regressor_models"])
     summary = fc.summarize_forecast(predictions, history, status, COUNTY, PERIODS)
     return sinks.write_partitioned(summary, f"{root}/summary", ["state"])
 
 
+def top_county_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 60 counties with the highest forecast daily deaths over the next 90 days, ranked."""
+    return report.top_forecasts(county_forecast_summary(spark, folder), COUNTY, 60)
+
+
 def county_forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Per county: daily deaths forecast with 80% bounds, observed cases in the past and forecast cases after.
 
@@ -300,8 +317,3 @@ def county_backtest_rmse(spark: SparkSession, folder: str) -> DataFrame:
         work_path(spark, "county_backtest"),
     )
     return bt.rolling_rmse(backtest.withColumn("error", F.col("actual") - F.col("yhat")), COUNTY)
-
-
-def predict_from_models(calendar: DataFrame, models: DataFrame) -> DataFrame:
-    """Predictions of a calendar from stored state models (no refit)."""
-    return predict_components(calendar, models, STATE, ["cases"], CONFIG)

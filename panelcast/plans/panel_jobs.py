@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import analytics, feed, quality
 from panelcast.operators.panel import filter_one_series, long_counts, series_extent
-from panelcast.plans.tables import CASES, DEATHS, CountyTables
+from panelcast.plans.tables import CASES, DEATHS, CountyTables, WideSource
 from panelcast.session import materialize, work_path
 from panelcast.sources import sinks
 from panelcast.sources.wide import drop_pseudo_columns, read_connector_table, unpivot_days, valid_rows
@@ -26,17 +26,38 @@ def load_wide_counts(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(long_counts(cases, deaths), work_path(spark, "long_counts"))
 
 
-def load_warehouse_counts(spark: SparkSession, folder: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Deaths as a named warehouse table (format + options pass through), in long form."""
-    t = CountyTables(spark, folder)
-    raw = read_connector_table(spark, t.path(DEATHS), fmt="parquet", options=options or {})
+def load_warehouse_counts(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Deaths as a named warehouse table, in long form.
+
+    ``table``, ``fmt`` and ``options`` pass straight to the connector; without
+    a name the deaths table of ``folder`` is read.
+    """
+    raw = read_connector_table(spark, table or CountyTables(spark, folder).path(DEATHS), fmt=fmt, options=options)
     return unpivot_days(valid_rows(drop_pseudo_columns(raw)))
 
 
-def prepare_county_panel(spark: SparkSession, folder: str, bound: str | None = None) -> DataFrame:
-    """County x day panel of cumulative cases and deaths, optionally only states below ``bound``."""
-    t = CountyTables(spark, folder)
-    return materialize(t.panel(bound), work_path(spark, "county_panel"))
+def prepare_county_panel(
+    spark: SparkSession,
+    folder: str,
+    bound: str | None = None,
+    out: str | None = None,
+    sources: dict[str, WideSource] | None = None,
+) -> DataFrame:
+    """County x day panel of cumulative cases and deaths, optionally only states below ``bound``.
+
+    Stores the panel and the rejected rows under ``out`` (panel, quarantine).
+    ``sources`` names other places for the wide tables, see ``CountyTables``.
+    """
+    t = CountyTables(spark, folder, sources or {})
+    root = out or work_path(spark, "county_panel")
+    materialize(quality.quarantine({CASES: t.cases(), DEATHS: t.deaths()}), f"{root}/quarantine")
+    return materialize(t.panel(bound), f"{root}/panel")
 
 
 def county_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +78,10 @@ def export_panel_by_state(spark: SparkSession, folder: str, out: str | None = No
     return sinks.write_partitioned(daily, target, ["state"])
 
 
-def quarantined_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every wide-table row that fails validation, with the reason."""
+def quarantined_wide_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every wide-table row that fails validation, with the reason, stored as a table of its own."""
     t = CountyTables(spark, folder)
-    return quality.quarantine({CASES: t.cases(), DEATHS: t.deaths()})
+    return materialize(quality.quarantine({CASES: t.cases(), DEATHS: t.deaths()}), out or work_path(spark, "quarantine"))
 
 
 def unmatched_counties(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +132,7 @@ def first_case_date_per_county(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_days_per_county(spark: SparkSession, folder: str) -> DataFrame:
     """The last 14 observed days of every county."""
-    return analytics.latest_days(CountyTables(spark, folder).daily_panel(), 14)
+    return analytics.latest_days(CountyTables(spark, folder).daily_panel(last_days=14), 14)
 
 
 def recent_change_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +142,8 @@ def recent_change_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rising_counties(spark: SparkSession, folder: str) -> DataFrame:
     """The 60 counties whose new cases rose most over the last 14 days."""
-    return analytics.top_rising(CountyTables(spark, folder).daily_panel(), 14, 60)
+    t = CountyTables(spark, folder)
+    return analytics.top_rising(t.daily_panel(last_days=28), max(t.days(), default=None), 14, 60)
 
 
 def rolling_7day_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +168,7 @@ def peak_day_per_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_case_fatality(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative deaths over cases per state on the panel's latest date."""
-    return analytics.fatality_on_latest_date(CountyTables(spark, folder).panel())
+    return analytics.fatality(CountyTables(spark, folder).panel(last_days=1))
 
 
 def state_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:

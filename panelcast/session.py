@@ -16,10 +16,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach. Only
     when it is unset (a local session, as in tests) a fresh folder is made
-    and set, so later calls in the same session reuse it.
+    and set, so later calls in the same session reuse it. A cluster without
+    the setting is an error, as its executors share no local folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="panelcast-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -8,7 +8,6 @@ per-row work is a single generator over a literal date array.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,10 @@ def read_wide(
     ``fmt`` and ``options`` pass straight to ``spark.read``; an explicit
     ``schema`` avoids inference for text formats such as JSON lines. For
     JSON, malformed lines land in ``_corrupt_record`` when the schema has it.
+    The format "table" reads a table of the session's catalog by name.
     """
+    if fmt == "table":
+        return spark.read.options(**(options or {})).table(path)
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
@@ -112,16 +114,13 @@ def dates_array(days: list[tuple[str, dt.date]]) -> Column:
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a wide table over all cores when its input splits are fewer than the cores.
+    """Spread a wide table over the session's shuffle partitions before it is unpivoted.
 
-    Each wide row explodes into a thousand long rows, so an input read as one
-    split (one file, one row group) would unpivot in a single task. Only then
-    are the (few, wide) rows redistributed; a well-split input is left as is.
+    Each wide row explodes into a thousand long rows, so splits sized by input
+    bytes are far too large for the output. Moving the wide rows costs a
+    thousandth of moving the long ones.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY_COLUMNS)
 
 
 def unpivot_days(df: DataFrame, prefix: str = "_", value_name: str = "counts") -> DataFrame:
@@ -135,16 +134,3 @@ def unpivot_days(df: DataFrame, prefix: str = "_", value_name: str = "counts") -
     return spread_rows(df.select(*ids, counts_array(df, days).alias("_counts"))).select(
         *[F.col(c) for c in ID_COLUMNS], F.inline(F.arrays_zip(dates_array(days).alias("date"), F.col("_counts").alias(value_name)))
     )
-
-
-@dataclass(frozen=True)
-class WideSource:
-    """Where a wide table comes from: location, format and reader options."""
-
-    path: str | None
-    fmt: str = "parquet"
-    options: tuple[tuple[str, str], ...] = ()
-    schema: str | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_wide(spark, self.path, self.fmt, self.schema, dict(self.options))
