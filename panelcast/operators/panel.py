@@ -96,6 +96,36 @@ def cumulative_to_daily(
     )
 
 
+def repair_cumulative(long: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """One clean row per series and date from long counts (keys, date, measure, counts).
+
+    Repeated rows merge into the largest count. A dip that the next report
+    takes back is an error and is dropped; gaps take the last figure before
+    them; what still falls is a correction of earlier days, which are lowered
+    to it. So figures never fall and daily values are never negative.
+    """
+    measures = ("cases", "deaths")
+    # Hashed on the series alone, so that the merge and all windows share one shuffle.
+    merged = long.repartition(*keys).groupBy(*keys, "date").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("counts"))).alias(m) for m in measures]
+    )
+    onward = Window.partitionBy(*keys).orderBy("date")
+    backward = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    before = onward.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = onward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = backward.rowsBetween(Window.unboundedPreceding, -1)
+    from_here = backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = merged.withColumns({f"_next_{m}": F.last(m, True).over(after) for m in measures})
+    table = table.withColumns({f"_last_{m}": F.last(m, True).over(before) for m in measures})
+    dip = {m: (F.col(m) < F.col(f"_last_{m}")) & (F.col(f"_next_{m}") >= F.col(f"_last_{m}")) for m in measures}
+    kept = {m: F.when(~F.coalesce(dip[m], F.lit(False)), F.col(m)) for m in measures}
+    table = table.withColumns(kept).withColumns({m: F.last(m, True).over(so_far) for m in measures})
+    table = table.withColumns({m: F.when(F.col(m).isNotNull(), F.min(m).over(from_here)) for m in measures})
+    # Going backward in time, the row ahead is the day before.
+    daily = {f"daily_{m}": null_safe_difference(F.col(m), F.lead(m).over(backward)) for m in measures}
+    return table.withColumns(daily).select(*keys, "date", *measures, *daily)
+
+
 def rollup_daily(
     daily: DataFrame,
     keys: Sequence[str] = ("state",),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import analytics, feed, quality
-from panelcast.operators.panel import filter_one_series, long_counts, series_extent
+from panelcast.operators.panel import filter_one_series, long_counts, repair_cumulative, series_extent
 from panelcast.plans.tables import CASES, DEATHS, CountyTables, WideSource
 from panelcast.session import materialize, work_path
 from panelcast.sources import sinks
@@ -60,6 +60,18 @@ def prepare_county_panel(
     return materialize(t.panel(bound), f"{root}/panel")
 
 
+def repair_county_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One repaired row per county and day: repeats merged, gaps filled, corrections spread back.
+
+    Stores the repaired panel and the rejected rows under ``out`` (panel, quarantine).
+    """
+    t = CountyTables(spark, folder)
+    cases, deaths = t.cases(), t.deaths()
+    root = out or work_path(spark, "repaired_panel")
+    materialize(quality.quarantine({CASES: cases, DEATHS: deaths}), f"{root}/quarantine")
+    return materialize(repair_cumulative(long_counts(cases, deaths)), f"{root}/panel")
+
+
 def county_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The county panel with daily new cases and deaths."""
     t = CountyTables(spark, folder)

@@ -326,3 +326,48 @@ SELECT state, report_date,
   CAST(COALESCE(SUM(CASE WHEN rl = 1 THEN cumulative_deaths END), 0) AS BIGINT) AS latest_deaths,
   CAST(SUM(CASE WHEN rf = 1 AND ids > 1 THEN 1 ELSE 0 END) AS BIGINT) AS revised_counties
 FROM ranked GROUP BY state, report_date"""
+
+REPAIR_COUNTY_PANEL_SQL = f"""
+WITH counts AS ({LOAD_WIDE_COUNTS_SQL}),
+merged AS (
+    SELECT state, county_fips_code, date, measure, max(counts) AS figure
+    FROM (
+        SELECT k.state, k.county_fips_code, k.date, m.measure, c.counts
+        FROM (SELECT DISTINCT state, county_fips_code, date FROM counts) k
+        CROSS JOIN (VALUES ('cases'), ('deaths')) m(measure)
+        LEFT JOIN counts c USING (state, county_fips_code, date, measure)
+    )
+    GROUP BY ALL
+),
+neighbours AS (
+    SELECT *,
+        last_value(figure IGNORE NULLS) OVER (series ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+        first_value(figure IGNORE NULLS) OVER (series ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS after
+    FROM merged
+    WINDOW series AS (PARTITION BY state, county_fips_code, measure ORDER BY date)
+),
+filled AS (
+    SELECT *,
+        last_value(CASE WHEN figure < before AND after >= before THEN NULL ELSE figure END IGNORE NULLS)
+            OVER (PARTITION BY state, county_fips_code, measure ORDER BY date ROWS UNBOUNDED PRECEDING) AS filled
+    FROM neighbours
+),
+lowered AS (
+    SELECT *,
+        CASE WHEN filled IS NOT NULL THEN min(filled)
+            OVER (PARTITION BY state, county_fips_code, measure ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+        END AS value
+    FROM filled
+),
+daily AS (
+    SELECT *, coalesce(value - lag(value) OVER (PARTITION BY state, county_fips_code, measure ORDER BY date), 0) AS change
+    FROM lowered
+)
+SELECT state, county_fips_code, date,
+    max(value) FILTER (measure = 'cases') AS cases,
+    max(value) FILTER (measure = 'deaths') AS deaths,
+    max(change) FILTER (measure = 'cases') AS daily_cases,
+    max(change) FILTER (measure = 'deaths') AS daily_deaths
+FROM daily
+GROUP BY state, county_fips_code, date
+"""

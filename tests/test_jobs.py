@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import forecast as fc
 from panelcast.operators import report
 from panelcast.operators.backtest import backtest_forecasts, folds
+from panelcast.operators.panel import repair_cumulative
 from panelcast.plans import forecast_jobs, panel_jobs
 from panelcast.plans.tables import CASES, DEATHS, CountyTables, WideSource
 from panelcast.sources.sinks import write_json_lines, write_partitioned
@@ -80,6 +81,15 @@ def test_no_regressors_give_an_empty_table_with_keys(history):
     assert values.columns == ["state", "regressor", "date", "value", "is_forecast"] and values.isEmpty()
 
 
+def test_repair_of_dips_gaps_and_corrections(spark):
+    counts = [None, 5, 9, 7, 9, None, 8]
+    rows = [("A", "1", dt.date(2022, 1, 1 + k), "cases", c) for k, c in enumerate(counts)]
+    long = spark.createDataFrame(rows + rows[:3], "state string, county_fips_code string, date date, measure string, counts long")
+    found = repair_cumulative(long).orderBy("date").collect()
+    assert [r["cases"] for r in found] == [None, 5, 8, 8, 8, 8, 8] and [r["daily_cases"] for r in found] == [0, 0, 3, 0, 0, 0, 0]
+    assert {(r["deaths"], r["daily_deaths"]) for r in found} == {(None, 0)}
+
+
 def test_ranking_and_top_forecasts(spark):
     rows = [("B", 2.0), ("A", 2.0), ("C", None), ("D", 9.0), ("E", -1.0)]
     summary = spark.createDataFrame(rows, "state string, forecast_mean double").withColumns({"past_mean": F.lit(1.0), "mean_change": F.lit(0.0)})
