@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.url_filter import host_of
+from panelcast.session import materialize, work_path
 
 #: Elements that never hold article text, and those whose content is no markup.
 SKIPPED = frozenset(
@@ -279,8 +280,9 @@ def main_text(page: str | None, root: str | None, template: list[str] | None) ->
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Adds ``main_text`` to each row of ``pages``; a column of that name is replaced.
 
-    Wrappers are inferred from all pages of a host; a null URL counts as a host
-    of its own. A null or empty page, or one without text, gives an empty text.
+    Wrappers are inferred from all pages of a host and stored, so that Spark
+    knows their size and, while they are small, sends them to the pages rather
+    than shuffling the pages by host. A null URL counts as a host of its own. A null or empty page, or one without text, gives an empty text.
     """
 
     @F.pandas_udf("string")
@@ -289,7 +291,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
             yield pd.Series([main_text(*row) for row in zip(texts, roots, templates, strict=True)], dtype=object)
 
     host = host_of(url)
-    wrappers = infer_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).withColumnsRenamed(
+    wrappers = materialize(
+        infer_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))), work_path(pages.sparkSession, "wrappers")
+    ).withColumnsRenamed(
         {"host": "_host", "root": "_root", "template": "_template"}
     )
     joined = pages.join(wrappers, host == F.col("_host"), "left")
