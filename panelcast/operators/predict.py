@@ -120,16 +120,23 @@ def with_intervals(predicted: DataFrame, config: ModelConfig = ModelConfig()) ->
     changes arrive at the historical changepoint rate S per unit of t with
     Laplace sizes of scale lambda = mean(|delta|); their accumulated effect
     at h = t - 1 has variance 2 S lambda^2 h^3 / 3, scaled by the seasonal
-    multiplier in multiplicative mode. The band uses normal quantiles of the
-    summed variance.
+    multiplier in multiplicative mode.
+
+    A few rare changes make long tails, so most of the mass lies closer to the
+    middle than a normal distribution of the same variance would have it. The
+    normal quantile is therefore reduced by a function of the excess kurtosis
+    (constants fitted to simulated mixtures), but never below that of the noise.
     """
     z = NormalDist().inv_cdf(0.5 + config.interval_width / 2.0)
     s = F.col("_cp_count").cast("double")
     lam = F.col("_cp_scale")
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
-    trend_var = F.lit(2.0 / 3.0) * s * lam * lam * h * h * h
+    reach = lam * h
     if config.multiplicative:
-        factor = F.lit(1.0) + F.col("weekly") + F.col("yearly") + F.col("extra")
-        trend_var = trend_var * factor * factor
-    sd = F.col("y_scale") * F.sqrt(F.col("sigma") * F.col("sigma") + trend_var)
-    return predicted.withColumns({"yhat_lower": F.col("yhat") - F.lit(z) * sd, "yhat_upper": F.col("yhat") + F.lit(z) * sd})
+        reach = reach * (F.lit(1.0) + F.col("weekly") + F.col("yearly") + F.col("extra"))
+    noise_var = F.col("sigma") * F.col("sigma")
+    total_var = noise_var + F.lit(2.0 / 3.0) * s * h * reach * reach
+    kurtosis = F.lit(24.0 / 5.0) * s * h * F.pow(reach * reach / total_var, F.lit(2.0))
+    shrink = F.lit(1.0) - F.lit(0.035) * kurtosis / (F.lit(1.0) + F.lit(0.02) * kurtosis)
+    half = F.lit(z) * F.col("y_scale") * F.greatest(F.sqrt(total_var) * shrink, F.col("sigma"))
+    return predicted.withColumns({"yhat_lower": F.col("yhat") - half, "yhat_upper": F.col("yhat") + half})

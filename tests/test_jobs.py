@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import report
 from panelcast.operators.backtest import backtest_forecasts, folds
 from panelcast.operators.panel import repair_cumulative
+from panelcast.operators.predict import with_intervals
 from panelcast.plans import forecast_jobs, panel_jobs
 from panelcast.plans.tables import CASES, DEATHS, CountyTables, WideSource
 from panelcast.sources.sinks import write_json_lines, write_partitioned
@@ -90,6 +92,21 @@ def test_repair_of_dips_gaps_and_corrections(spark):
     assert {(r["deaths"], r["daily_deaths"]) for r in found} == {(None, 0)}
 
 
+def test_bands_match_simulated_trend_changes(spark):
+    """25 changes per unit of time with Laplace sizes, 10 to 90 days beyond 1,000 days of history."""
+    draws, names = np.random.default_rng(5), "_t sigma _cp_scale _cp_count weekly yearly extra yhat y_scale"
+    cases = [(1 + h, sigma, size, 25, 0.2, 0.1, 0.0, 5.0, 10.0) for h in (0.03, 0.06, 0.09) for sigma in (0.02, 0.1) for size in (0.1, 0.5, 1.0)]
+    table = with_intervals(spark.createDataFrame(cases, names.split()))
+    for r in table.collect():
+        h, values = r["_t"] - 1, draws.normal(size=100_000) * r["sigma"]
+        changes = draws.poisson(25 * h, len(values))
+        for k in range(changes.max()):
+            on = changes > k
+            values[on] += 1.3 * r["_cp_scale"] * draws.laplace(size=on.sum()) * draws.random(on.sum()) * h
+        low, high = np.quantile(values * 10, [0.1, 0.9])
+        assert r["yhat_upper"] - r["yhat_lower"] == pytest.approx(high - low, rel=0.15)
+
+
 def test_ranking_and_top_forecasts(spark):
     rows = [("B", 2.0), ("A", 2.0), ("C", None), ("D", 9.0), ("E", -1.0)]
     summary = spark.createDataFrame(rows, "state string, forecast_mean double").withColumns({"past_mean": F.lit(1.0), "mean_change": F.lit(0.0)})
