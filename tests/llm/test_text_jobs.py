@@ -109,6 +109,21 @@ def test_leaks_are_found_verbatim_and_edited_but_not_elsewhere(spark):
     assert docs.where("doc_id < 3").select(nothing.alias("x")).collect() == [([],)] * 3
 
 
+@pytest.mark.parametrize(("steps", "copies"), [((3, 4, 5), 0), ((4, 5), 300)])
+def test_leaks_with_every_few_words_changed_are_found(spark, steps, copies):
+    # Made-up items and copies; verbatim copies elsewhere make all words of an item frequent.
+    draw = random.Random(4)
+    items = [(step, _prose(draw, 20)) for step in steps]
+    texts = [f"{_prose(draw, 50)} {' '.join('changed' if k % step == step - 1 else w for k, w in enumerate(item.split()))}" for step, item in items]
+    texts += [item for _, item in items for _ in range(copies)] + [_prose(draw, 50) for _ in range(20)]
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = docs.select("doc_id", leak_column(docs, benchmark).alias("leaks")).where("size(leaks) > 0").collect()
+    leaks = {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in found}
+    assert {k: leaks.get(k) for k in range(len(steps))} == {k: [step] for k, step in enumerate(steps)}
+    assert len(leaks) == len(steps) * (1 + copies)
+
+
 def test_alignment_matches_the_textbook_recurrence():
     import numpy as np
 
