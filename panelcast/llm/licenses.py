@@ -95,7 +95,14 @@ MARKS = ("licen", "permission", "warrant", "redistribut", "copyright", "public d
 
 FOUND = "array<struct<license: string, begin: int, end: int>>"
 
-_SENTENCE_END = re.compile(r"[.!?;:](?=\s|$)|\n\s*\n")
+#: A sentence's end, or an SPDX tag with its expression. The first line has the marks that known sentences run across.
+_SENTENCE_END = re.compile(
+    r"free\W+software[;:]|software\W+foundation[;:]|\bv(?:er)?\.(?=\s+\d)"
+    r"|spdx-license-identifier:[ \t]*(?P<tag>\(*\w[\w.+:-]*\)*(?:[ \t]+(?-i:AND|OR|WITH)[ \t]+\(*\w[\w.+:-]*\)*)*)"
+    r"|(?P<end>[.!?;:](?=\s|$)|\n\s*\n)",
+    re.I,
+)
+_IDENTIFIERS = {name.lower(): name for name in [*LICENSE_NAMES.values(), *(name for _, name in RULES)]}
 _NOISE = re.compile(r"[^\w.]+|\.(?!\d)|(?<!\d)\.|_")
 _NAMED = re.compile(
     r"(?:.* )?(?:(?:is|are) )?(?:licensed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
@@ -124,6 +131,27 @@ def named_license(sentence: str) -> str | None:
     return LICENSE_NAMES.get(name)
 
 
+def tagged_licenses(expression: str) -> list[str]:
+    """The licences of an SPDX expression such as "(MIT OR Apache-2.0)"; an exception stays with its licence."""
+    names = [name.strip("() \t").rstrip(".:-") for name in re.split(r"[ \t]+(?:AND|OR)[ \t]+", expression)]
+    return [_IDENTIFIERS.get(name.lower(), name) for name in names]
+
+
+def _parts(text: str) -> Iterator[tuple[int, int, str | None]]:
+    """(begin, end, SPDX expression) of every sentence and every SPDX tag, in order; sentences have no expression."""
+    begin = 0
+    for mark in _SENTENCE_END.finditer(text):
+        if mark["tag"]:
+            yield begin, mark.start(), None
+            yield mark.start(), mark.end(), mark["tag"]
+        elif mark["end"]:
+            yield begin, mark.end(), None
+        else:
+            continue
+        begin = mark.end()
+    yield begin, len(text), None
+
+
 class LicenseScanner:
     """Finds licence statements and licence texts in a document."""
 
@@ -145,8 +173,10 @@ class LicenseScanner:
         A sentence may run over several lines, and may follow lines that don't
         end like one; so each line start is tried as its beginning, the last first.
         """
-        begin = 0
-        for end in [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]:
+        for begin, end, tag in _parts(text):
+            if tag:
+                yield from ((f"={name}", begin, end) for name in tagged_licenses(tag))
+                continue
             part = text[begin:end]
             if any(mark in part.lower() for mark in MARKS):
                 starts = [0, *(m.end() for m in re.finditer(r"\n", part))]
@@ -155,7 +185,6 @@ class LicenseScanner:
                     if found:
                         yield found, begin + start + len(part[start:]) - len(part[start:].lstrip()), end
                         break
-            begin = end
 
     def scan(self, text: str | None) -> list[dict]:
         """The licences of a text with their character spans, in order; none for a null or empty text."""

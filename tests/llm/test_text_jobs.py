@@ -12,7 +12,7 @@ from panelcast.llm import jobs
 from panelcast.llm.components import connected_components
 from panelcast.llm.decontaminate import align, leak_column
 from panelcast.llm.language import LanguageClassifier, language_column, learn_languages
-from panelcast.llm.licenses import MARKS, SENTENCES, LicenseScanner, license_column
+from panelcast.llm.licenses import MARKS, RULES, SENTENCES, LicenseScanner, license_column
 from panelcast.llm.ngram_join import choose_bands, one_per_class, similar_documents
 from panelcast.llm.token_counts import TokenCounter, token_count_column
 from panelcast.llm.words import WordHasher, ngram_hashes
@@ -199,6 +199,71 @@ def test_license_rules(text, licenses):
     assert [x["license"] for x in LicenseScanner().scan(text)] == licenses
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED."""
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+NOTICES = [
+    ("MIT", MIT),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE."""),
+    ("BSD-2-Clause", BSD.format("")),
+    ("BSD-3-Clause", BSD.format("""3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+""")),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
+    ("GPL-3.0-or-later", GNU.format("program", ":", "", ",", 3)),
+    ("GPL-3.0-or-later", GNU.format("program", ";", "", ";", 3)),
+    ("GPL-2.0-or-later", GNU.format("program", ";", "", ";", 2)),
+    ("LGPL", GNU.format("library", ";", "Lesser ", ";", 2.1)),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("public domain", "This work has been released into the public domain by its author."),
+    ("proprietary", "Copyright 2020 Somebody. All rights reserved."),
+]
+
+
+@pytest.mark.parametrize(("name", "notice"), NOTICES)
+@pytest.mark.parametrize("comment", ["", "# ", " * "])
+def test_every_license_rule_finds_its_notice(name, notice, comment):
+    text = "\n".join(comment + line for line in notice.split("\n"))
+    assert [x["license"] for x in LicenseScanner().scan(text)] == [name]
+    assert {name for name, _ in NOTICES} == {name for _, name in RULES}
+
+
+def test_spdx_tags():
+    text = "// SPDX-License-Identifier: (mit OR GPL-2.0-only WITH Linux-syscall-note)\nint x;\n/* SPDX-License-Identifier: 0BSD */"
+    found = LicenseScanner().scan(text)
+    assert [x["license"] for x in found] == ["MIT", "GPL-2.0-only WITH Linux-syscall-note", "0BSD"]
+    assert text[found[2]["begin"] : found[2]["end"]] == "SPDX-License-Identifier: 0BSD"
+
+
 def test_license_spans_and_marks(spark):
     assert all(any(mark in sentence for mark in MARKS) for sentence in SENTENCES)
     text = "Title\nReleased under the MIT License. End"
