@@ -90,8 +90,9 @@ RULES = [
     (["all rights reserved"], "proprietary"),
 ]
 
-#: Every known sentence has one of these, so texts without any are done at once.
-MARKS = ("licen", "permission", "warrant", "redistribut", "copyright", "public domain", "rights reserved", "endorse", "is provided")
+#: Every known sentence has one of these, so texts without any of them and of the openings of _NAMED are done at once.
+#: Each is within a word, as words may be parted by line ends and comment signs.
+MARKS = ("licen", "permission", "warrant", "redistribut", "copyright", "domain", "reserved", "endorse", "provided")
 
 FOUND = "array<struct<license: string, begin: int, end: int>>"
 
@@ -108,6 +109,7 @@ _NAMED = re.compile(
     r"(?:.* )?(?:(?:is|are) )?(?:licensed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
     r"(?P<name>.+?)(?: international| unported)?$"
 )
+_OPENING = re.compile(r"(?:released|distributed|available|published|provided)[\W_]+under\b")
 _IDENTIFIER = re.compile(r"spdx license identifier (?P<name>.+)$")
 _COMMONS = re.compile(r"(?:a )?(?:creative commons|cc) (?P<kind>by|attribution)(?P<parts>(?: (?:nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs))*)(?: (?P<version>\d\.\d))?$")
 _PARTS = {"nc": "NC", "noncommercial": "NC", "sa": "SA", "sharealike": "SA", "nd": "ND", "noderivatives": "ND", "noderivs": "ND"}
@@ -118,6 +120,12 @@ def normalised(sentence: str) -> str:
     return " ".join(_NOISE.sub(" ", sentence.lower()).split())
 
 
+def may_state_license(text: str) -> bool:
+    """Whether a text can hold a known sentence or name a licence at all."""
+    lower = text.lower()
+    return any(mark in lower for mark in MARKS) or "under" in lower and bool(_OPENING.search(lower))
+
+
 def named_license(sentence: str) -> str | None:
     """The licence that a normalised sentence names, such as "licensed under the mit license"."""
     match = _IDENTIFIER.search(sentence) or _NAMED.match(sentence)
@@ -178,7 +186,7 @@ class LicenseScanner:
                 yield from ((f"={name}", begin, end) for name in tagged_licenses(tag))
                 continue
             part = text[begin:end]
-            if any(mark in part.lower() for mark in MARKS):
+            if may_state_license(part):
                 starts = [0, *(m.end() for m in re.finditer(r"\n", part))]
                 for start in reversed(starts):
                     found = self.identify(normalised(part[start:]))
@@ -188,7 +196,7 @@ class LicenseScanner:
 
     def scan(self, text: str | None) -> list[dict]:
         """The licences of a text with their character spans, in order; none for a null or empty text."""
-        if not text or not any(mark in text.lower() for mark in MARKS):
+        if not text or not may_state_license(text):
             return []
         known, found = list(self._sentences(text)), []
         at = 0

@@ -193,6 +193,10 @@ Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRES
         ("# SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
         (f"Intro.\n\n{MIT}\n\nOther text.", ["MIT"]),
         ("Copyright 2020 Somebody. All rights reserved.", ["proprietary"]),
+        ("Released under CC BY 4.0.", ["CC-BY-4.0"]),
+        ("Distributed\nunder the GPLv3.", ["GPL-3.0"]),
+        ("Available under CC0.", ["CC0-1.0"]),
+        ("All rights\nreserved.", ["proprietary"]),
     ],
 )
 def test_license_rules(text, licenses):
