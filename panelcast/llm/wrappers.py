@@ -45,8 +45,8 @@ ASIDE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article main post entry content story".split())
 #: Distinct pages that a constant text must be on, among other texts that vary, to count as template.
 TEMPLATE_PAGES = 5
-#: Wrappers that one task merges at once, and blocks that a wrapper describes at most one by one.
-_SALTS, _LONGEST = 64, 200
+#: Groups in which the wrappers of one host are merged at first.
+_SALTS = 64
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+>|<(?P<raw>{_RAW})\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*+>|\Z)"
@@ -174,16 +174,31 @@ def fold_repeats(items: list[Item]) -> list[Item]:
     return items
 
 
+def _spare_places(wrapper: list[Item], page: list[Item]) -> list[int]:
+    """For each place of the page, the wrapper's places that can be left out from there on without losing a match.
+
+    They are the set bits of a number, the wrapper's last place being the
+    lowest. This is the table of the longest common subsequence with one bit a
+    cell, a row being computed at once, so long wrappers stay cheap.
+    """
+    places: dict[str, int] = {}
+    for k, item in enumerate(reversed(wrapper)):
+        places[item.path] = places.get(item.path, 0) | 1 << k
+    every = spare = (1 << len(wrapper)) - 1
+    rows = []
+    for item in reversed(page):
+        same = spare & places.get(item.path, 0)
+        spare = (spare + same | spare - same) & every
+        rows.append(spare)
+    return rows[::-1]
+
+
 def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
     """The wrapper that fits both: matching places joined, places that one side lacks made optional."""
     rows, columns = len(wrapper), len(page)
     if [x.path for x in wrapper] == [x.path for x in page]:
         return [_joined(a, b, False) for a, b in zip(wrapper, page, strict=True)]
-    longest = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows - 1, -1, -1):
-        for j in range(columns - 1, -1, -1):
-            same = wrapper[i].path == page[j].path
-            longest[i][j] = longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
+    spare = _spare_places(wrapper, page)
     out: list[Item] = []
     i = j = 0
     while i < rows or j < columns:
@@ -191,12 +206,12 @@ def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
             out.append(_joined(wrapper[i], page[j], False))
             i, j = i + 1, j + 1
             continue
-        from_wrapper = j == columns or i < rows and longest[i + 1][j] >= longest[i][j + 1]
+        from_wrapper = j == columns or i < rows and bool(spare[j] >> (rows - 1 - i) & 1)
         item = wrapper[i] if from_wrapper else page[j]
         item.optional = True
         out.append(item)
         i, j = i + from_wrapper, j + (not from_wrapper)
-    return fold_repeats(out)[:_LONGEST]
+    return fold_repeats(out)
 
 
 def _places(wrapper: list[Item]) -> Iterator[Item]:

@@ -95,6 +95,21 @@ def test_main_text_leaves_out_the_template(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_template_behind_long_varied_articles(spark):
+    # Made-up pages of 250 blocks, each in another order, that end with the same notice.
+    draw = random.Random(5)
+
+    def page(k):
+        blocks = [(draw.choice(["h2", "h3", "p", "pre", "blockquote"]), f"text {k} {n}") for n in range(250)]
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        return f"<body><section>{body}<div>Read more here</div></section></body>", " ".join(text for _, text in blocks)
+
+    made = [page(k) for k in range(12)]
+    pages = spark.createDataFrame([(k, "http://site.example/", html) for k, (html, _) in enumerate(made)], "page_id int, url string, html string")
+    found = {r["page_id"]: r["main_text"] for r in extract_main_text(pages).collect()}
+    assert found == {k: text for k, (_, text) in enumerate(made)}
+
+
 def _brute_force(rows, queries, k):
     usable = [(i, v) for i, v in rows if v is not None and all(x is not None and abs(x) < float("inf") for x in v)]
     out = []
