@@ -10,6 +10,7 @@ texts inside them belong to the template.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -238,13 +239,18 @@ def article_root(wrapper: list[Item]) -> str:
 
 
 def template_texts(wrapper: list[Item]) -> list[str]:
-    """Texts that stand at the same place of many pages whose other texts differ."""
+    """Path and text, as the wrapper has it, of what stands at the same place of many pages whose other texts differ."""
     places = list(_places(wrapper))
     if not any(x.text is None and x.pages >= TEMPLATE_PAGES for x in places):
         return []
     return [f"{x.path}\n{x.text}" for x in places if x.text is not None and x.pages >= TEMPLATE_PAGES]
 
 
+def text_hash(text: str) -> str:
+    """Stands for a block's text in wrappers, which stay small however long the text is."""
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, root, template): a wrapper for each host of (host, html), reduced to what extraction needs.
 
@@ -257,7 +263,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             known: dict[str, list[Item]] = {}
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                items = fold_repeats([Item(path, text if len(text) <= 300 else None, chars=len(text)) for path, text in page_blocks(page)])
+                items = fold_repeats([Item(path, text_hash(text), chars=len(text)) for path, text in page_blocks(page)])
                 if items:
                     known[host] = align(known[host], items) if host in known else items
             yield pd.DataFrame({"host": list(known), "wrapper": [json.dumps([x.to_list() for x in w]) for w in known.values()]})
@@ -284,12 +290,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None, root: str | None, template: list[str] | None) -> str:
     """The text blocks under the host's article root, without its template texts, joined by one space.
 
+    Each entry of ``template`` is a path and the hash of a text.
+
     A page without that root (another layout, or one cut off) gives all its blocks.
     """
     blocks = page_blocks(page)
     inside = [b for b in blocks if root and (b[0] == root or b[0].startswith(root + "/"))] or blocks
     known = set(template) if template is not None else ()
-    return " ".join(text for path, text in inside if not known or f"{path}\n{text}" not in known)
+    return " ".join(text for path, text in inside if not known or f"{path}\n{text_hash(text)}" not in known)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

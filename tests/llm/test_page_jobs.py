@@ -95,6 +95,14 @@ def test_main_text_leaves_out_the_template(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_long_template_texts_are_left_out(spark):
+    # Made-up pages with the same long disclaimer.
+    notice = "Nothing on this site is advice of any kind. " * 20
+    rows = [(k, "http://site.example/", f"<article><h1>Title {k}</h1><p>Text {k}</p><div>{notice}</div></article>") for k in range(8)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r["page_id"]: r["main_text"] for r in extract_main_text(pages).collect()} == {k: f"Title {k} Text {k}" for k in range(8)}
+
+
 def test_template_behind_long_varied_articles(spark):
     # Made-up pages of 250 blocks, each in another order, that end with the same notice.
     draw = random.Random(5)
