@@ -96,15 +96,17 @@ def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
     return names.join(known, "name", "left").select("name", best_splits("name", "known").alias("words"))
 
 
-def _vocabulary(hosts: DataFrame) -> DataFrame:
-    """(word, log_share): how common a word is as a name of its own, over hosts and the example words.
+def _vocabulary(host_names: DataFrame) -> DataFrame:
+    """(word, log_share): how common a word is as a name of its own, over hosts with their paths and the example words.
+
+    ``host_names`` has the distinct names of each host: (host, name).
 
     Half of all weight goes to the example words. A name seen on one host
     only is no evidence for itself being a word, so it doesn't count.
     """
-    spark = hosts.sparkSession
+    spark = host_names.sparkSession
     examples = spark.createDataFrame([(w,) for w in BLOCK_WORDS + ALLOW_WORDS], "word string")
-    seen = hosts.select("host", F.explode(F.array_distinct(_names("host"))).alias("word")).groupBy("word").agg((F.count("*") - 1).alias("hosts"))
+    seen = host_names.groupBy(F.col("name").alias("word")).agg((F.count("*") - 1).alias("hosts"))
     seen = seen.where("hosts > 0")
     share = F.coalesce(F.col("hosts") / F.greatest(F.sum("hosts").over(Window.partitionBy()), F.lit(1)), F.lit(0.0)) / 2
     example = F.when(F.col("example"), 0.5 / len(BLOCK_WORDS + ALLOW_WORDS)).otherwise(0.0)
@@ -116,15 +118,16 @@ def score_urls(urls: DataFrame, blocked_share: float = BLOCKED_SHARE) -> DataFra
     """(host, path, score) for distinct pairs of host and path; a score above 0 says block.
 
     Host names are split into words, and a multinomial naive Bayes classifier
-    scores the words of host and path. It learns from the hosts that hold
-    example words of one kind only, each host counting once however many URLs
-    it has. Words that it never saw say nothing, so a URL without any known
+    scores the words of host and path. It learns from the hosts whose names
+    hold example words of one kind only: each word of the host or its paths
+    counts once for the host, however many URLs have it. Words that it never saw say nothing, so a URL without any known
     word, or an empty one, keeps the prior and is allowed.
     """
     urls = urls.select("host", "path").distinct()
     hosts = urls.select("host").distinct()
     names = urls.select("host", "path", F.explode(F.concat(_names("host"), _names("path"))).alias("name"))
-    split = segment_names(names, _vocabulary(hosts))
+    host_names = names.select("host", "name").distinct()
+    split = segment_names(names, _vocabulary(host_names))
 
     examples = {**dict.fromkeys(ALLOW_WORDS, 0), **dict.fromkeys(BLOCK_WORDS, 1)}
     label = F.when(F.col("word").isin(BLOCK_WORDS), 1).when(F.col("word").isin(ALLOW_WORDS), 0)
@@ -132,7 +135,8 @@ def score_urls(urls: DataFrame, blocked_share: float = BLOCKED_SHARE) -> DataFra
         hosts.select("host", F.explode(_names("host")).alias("name")).join(split, "name").select("host", F.explode("words").alias("word"))
     )
     labelled = of_hosts.groupBy("host").agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low = high")
-    counts = of_hosts.join(labelled, "host").groupBy("word").agg(F.sum("high").alias("blocked"), F.count("*").alias("hosts"))
+    words = host_names.join(split, "name").select("host", F.explode("words").alias("word")).distinct()
+    counts = words.join(labelled, "host").groupBy("word").agg(F.sum("high").alias("blocked"), F.count("*").alias("hosts"))
     given = hosts.sparkSession.createDataFrame([(w, kind * EXAMPLE_WEIGHT, EXAMPLE_WEIGHT) for w, kind in examples.items()], "word string, blocked long, hosts long")
     counts = counts.union(given).groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("hosts").alias("hosts"))
     every = Window.partitionBy()

@@ -38,6 +38,13 @@ def test_joined_host_names_are_split_and_blocked(spark):
     assert verdicts == {(h, "block" if h.endswith(("shop", "biz")) else "allow") for h in hosts}
 
 
+def test_path_words_of_labelled_hosts_are_learned(spark):
+    urls = [f"http://h{k}.{word}.info/{path}/{n}" for k in range(20) for word, path in (("casino", "freispiele"), ("school", "vorlesung")) for n in range(2)]
+    neutral = {"http://plain.info/freispiele/7": "block", "http://plain.info/vorlesung/7": "allow", "http://plain.info/other": "allow"}
+    pages = spark.createDataFrame([(u,) for u in [*urls, *neutral]], "url string")
+    assert {r["url"]: r["verdict"] for r in judge_urls(pages).collect() if r["url"] in neutral} == neutral
+
+
 def test_segmentation_takes_the_most_probable_split(spark):
     words = spark.createDataFrame([("new", -3.0), ("news", -4.0), ("spaper", -30.0), ("paper", -3.0), ("ne", -9.0)], "word string, log_share double")
     names = spark.createDataFrame([("newspaper",), ("newpaper",), ("newspaper",), ("",), (None,)], "name string")
