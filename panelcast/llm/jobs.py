@@ -4,10 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontaminate, language, licenses, mixture, ngram_join, shards, token_counts, topk, url_filter, wrappers
+from panelcast.llm import (
+    clusters,
+    decontaminate,
+    filter_audit,
+    language,
+    licenses,
+    mixture,
+    ngram_join,
+    shards,
+    token_counts,
+    topk,
+    url_filter,
+    warc,
+    wrappers,
+)
+from panelcast.session import work_path
 
 #: Rules for hosts and paths whose judgement is known; the classifier judges all others.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -65,15 +80,18 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def _finite() -> Column:
+    """Whether all components of an embedding are numbers; rounding would hide one that isn't finite."""
+    return F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others: query_id, rank, vec_id, score.
 
     Components are turned into whole 1024ths, which makes scores exact.
     """
     whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double"))
-    # Rounding would hide a component that is not finite.
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    vectors = _table(spark, folder, "embeddings").where(_finite()).select("vec_id", whole.alias("vector"))
     return topk.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
 
 
@@ -98,3 +116,45 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence that a document states or quotes: doc_id, license, begin, end."""
     docs = _table(spark, folder, "documents")
     return docs.select("doc_id", F.explode(licenses.license_column()).alias("found")).select("doc_id", "found.*")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of all 120 orders.
+
+    part, filter_order, step, kept, removed, redundant, unique_fails,
+    good_lost, toxic_lost, shapley. Filters A to D look at one text (see
+    ``filter_audit.content_conditions``); E removes repeated texts.
+    """
+    conditions = filter_audit.content_conditions(F.coalesce("text", F.lit("")))
+    counts = filter_audit.failure_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels"), conditions)
+    return filter_audit.filter_steps(counts, [*conditions, "E"])
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the 64-component embeddings: vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256.
+
+    Components are turned into whole 64ths, which makes distances exact.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = _table(spark, folder, "embeddings").where(_finite()).select("vec_id", whole.alias("vector"))
+    return clusters.cluster_vectors(vectors)
+
+
+def page_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stores all web pages as WARC archives without repeated payloads and lists what these hold.
+
+    page_id, payload_bytes, payload_digest, record_type, refers_to, read back
+    from the archives. They lie under ``out``, which must be new, or else under
+    the session's shared work folder.
+    """
+    path = out or work_path(spark, "archives")
+    pages = _table(spark, folder, "pages")
+    warc.write_archives(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path)
+    found = warc.payload_headers(warc.read_archives(spark, path))
+    return found.select(
+        F.col("id").cast("long").alias("page_id"),
+        F.col("n_bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
