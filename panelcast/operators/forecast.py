@@ -9,7 +9,7 @@ reads stored models instead of re-running the pandas stage.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -53,6 +53,7 @@ def fit_or_resume(
     config: ModelConfig = ModelConfig(),
     store: str | None = None,
     batches: int = 1,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Fit one model per key, writing the model table to ``store`` when given.
 
@@ -61,9 +62,10 @@ def fit_or_resume(
     new keys and changed series are. Fits are committed in ``batches`` parts
     by a hash of the key, so a stopped job loses at most one part.
     Without a store the result is the lazy fit, to be persisted by the caller.
+    ``settings`` names key columns that hold model settings, see ``fit_models``.
     """
     if store is None:
-        return fit_models(df, keys, date, target, regressors, config)
+        return fit_models(df, keys, date, target, regressors, config, settings=settings)
     spark, on = df.sparkSession, [*keys, FINGERPRINT]
     wanted = materialize(series_fingerprints(df, keys, date, target, regressors, config), work_path(spark, "fingerprints"))
     for batch in range(batches):
@@ -72,7 +74,7 @@ def fit_or_resume(
             todo = materialize(todo.join(spark.read.parquet(store).select(*on), on, "left_anti"), work_path(spark, "to_fit"))
             if todo.isEmpty():
                 continue
-        models = fit_models(df.join(todo.select(*keys), list(keys), "left_semi"), keys, date, target, regressors, config)
+        models = fit_models(df.join(todo.select(*keys), list(keys), "left_semi"), keys, date, target, regressors, config, settings=settings)
         models.join(todo, list(keys)).write.mode("append").parquet(store)
     return spark.read.parquet(store).join(wanted, on, "left_semi").drop(FINGERPRINT)
 
@@ -90,9 +92,10 @@ def forecast_univariate(
     periods: int = 90,
     config: ModelConfig = ModelConfig(),
     store: str | None = None,
+    batches: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """(models, predictions): each series forecast from its own history, with bounds."""
-    models = fit_or_resume(history, keys, "date", target, (), config, store)
+    models = fit_or_resume(history, keys, "date", target, (), config, store, batches)
     calendar = future_calendar(history.where(F.col(target).isNotNull()), keys, periods)
     predicted = with_intervals(predict_components(calendar, models, keys, (), config), config)
     return models, predicted
@@ -151,12 +154,14 @@ def forecast_with_regressors(
     stores: dict[str, str] | None = None,
     skip_incomplete: bool = False,
     batches: int = 1,
+    settings: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Regressor forecasts, then the target fitted on observed regressors and predicted on the splice.
 
     A null regressor makes the series' fit fail, or, with ``skip_incomplete``,
     leaves its row out of all fits; the row is then predicted with the
-    regressor's own model.
+    regressor's own model. ``settings`` gives model settings of the target that
+    differ between series, each with the column of ``history`` that holds it.
 
     Returns the two model tables, the spliced regressor values and the
     target predictions with bounds (history and future rows).
@@ -169,7 +174,8 @@ def forecast_with_regressors(
         complete = reduce(and_, [F.col(r).isNotNull() for r in regressors], F.lit(True))
         observed = history.withColumns({c: F.when(complete, F.col(c)) for c in (target, *regressors)})
     reg_models, values = forecast_regressors(observed, keys, regressors, periods, config, stores.get("regressors"), calendar, batches)
-    models = fit_or_resume(observed, keys, "date", target, regressors, config, stores.get("target"), batches)
+    own = list((settings or {}).values())
+    models = fit_or_resume(observed, [*keys, *own], "date", target, regressors, config, stores.get("target"), batches, settings).drop(*own)
     if regressors:
         cal = calendar.join(regressor_calendar(values, keys, regressors), [*keys, "date"], "left")
     else:

@@ -9,7 +9,8 @@ are small (byte-based coalescing would pile many fits onto one task).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,7 @@ MODEL_FIELDS = [
     T.StructField("log_posterior", T.DoubleType()),
     T.StructField("iterations", T.IntegerType()),
     T.StructField("converged", T.BooleanType()),
+    T.StructField("multiplicative", T.BooleanType()),
 ]
 
 # Columns a user of the model table sees; the rest serve prediction and diagnostics.
@@ -138,6 +140,7 @@ def fit_series(
         log_posterior=fit.log_posterior,
         iterations=fit.iterations,
         converged=fit.converged,
+        multiplicative=config.multiplicative,
     )
     return row
 
@@ -158,9 +161,13 @@ def fit_models(
     regressors: Sequence[str] = (),
     config: ModelConfig = ModelConfig(),
     partitions: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One model row per key: fit ``target`` on trend, seasonality and ``regressors``.
 
+    ``settings`` gives fields of ``config`` that differ between series, each
+    with the key column that holds its value.
+
     Only the model columns reach Python (column pruning stops at the pandas
     function). Rows with a null target are left out; a key with fewer than
     two rows or a null regressor gets an error status and null parameters,
@@ -172,10 +179,11 @@ def fit_models(
     schema = model_schema(key_fields)
     narrow = df.select(*keys, F.col(date).cast("date").alias(date), F.col(target).cast("double").alias(target), *[F.col(r).cast("double").alias(r) for r in regressors])
     n = partitions or max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
-    key_list, reg_list, columns = list(keys), list(regressors), schema.fieldNames()
+    key_list, reg_list, columns, own = list(keys), list(regressors), schema.fieldNames(), dict(settings or {})
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf, key_list, date, target, reg_list, config, columns)
+        series_config = replace(config, **{name: pdf[column].iloc[0].item() for name, column in own.items()})
+        return _fit_group(pdf, key_list, date, target, reg_list, series_config, columns)
 
     # Spread the fits over n tasks by a slot derived from the keys. A plain
     # repartition on the keys is dropped by the planner when the input is

@@ -71,8 +71,9 @@ def join_measures(
     left = cases_ok.select(*[F.col(c) for c in ID_COLUMNS], counts_array(cases_ok, shared).alias("_cases"))
     right = deaths_ok.select(*[F.col(c) for c in KEY_COLUMNS], counts_array(deaths_ok, deaths_shared).alias("_deaths"))
     # Both sides grow with the data, so the join shuffles wide rows on the county
-    # key; the per-county window downstream reuses that partitioning.
-    joined = left.join(right, list(KEY_COLUMNS), "inner")
+    # key; the per-county window downstream reuses that partitioning. Without the
+    # hint a small right side is broadcast, and the long rows are shuffled instead.
+    joined = left.join(right.hint("merge"), list(KEY_COLUMNS), "inner")
     zipped = F.arrays_zip(dates_array(shared).alias("date"), F.col("_cases").alias("cases"), F.col("_deaths").alias("deaths"))
     return joined.select(*[F.col(c) for c in ID_COLUMNS], F.inline(zipped))
 

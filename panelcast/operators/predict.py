@@ -28,6 +28,12 @@ def _dot(values: Sequence[Column], coefs: Column, offset: int = 0) -> Column:
     return total
 
 
+def _multiplicative(df: DataFrame, config: ModelConfig) -> Column:
+    """Whether a row's seasonality scales its trend: as its model was fitted, else as ``config`` says."""
+    default = F.lit(config.multiplicative)
+    return F.coalesce(F.col("multiplicative"), default) if "multiplicative" in df.columns else default
+
+
 def _checked_changepoints(config: ModelConfig) -> Column:
     """Fails the query when a model row has more changepoints than the settings allow."""
     return F.when(
@@ -62,7 +68,8 @@ def predict_components(
     values; they are standardized with the model's own mean and sd). Extra
     calendar columns pass through. Of the model only the scalars the band
     needs follow each row (y_scale, sigma, the changepoint count and mean
-    size), not the coefficient arrays.
+    size), not the coefficient arrays. Models that were fitted with different
+    seasonality modes are each predicted in their own.
     """
     ok = models.where(F.col("status") == "ok").select(
         *keys,
@@ -77,6 +84,7 @@ def predict_components(
         "sigma",
         "reg_mean",
         "reg_sd",
+        _multiplicative(models, config).alias("multiplicative"),
         F.size(F.col("delta")).alias("_cp_count"),
         _mean_abs_change(config).alias("_cp_scale"),
     )
@@ -96,11 +104,9 @@ def predict_components(
     with_parts = joined.withColumns(
         {"_t": t, "trend": trend, "weekly": weekly, "yearly": yearly, "extra": extra}
     )
-    if config.multiplicative:
-        yhat = F.col("trend") * (F.lit(1.0) + F.col("weekly") + F.col("yearly") + F.col("extra"))
-    else:
-        yhat = F.col("trend") + F.col("y_scale") * (F.col("weekly") + F.col("yearly") + F.col("extra"))
-    parts = ["_t", "trend", "weekly", "yearly", "extra", "yhat", "y_scale", "sigma", "_cp_count", "_cp_scale"]
+    effects = F.col("weekly") + F.col("yearly") + F.col("extra")
+    yhat = F.when(F.col("multiplicative"), F.col("trend") * (1 + effects)).otherwise(F.col("trend") + F.col("y_scale") * effects)
+    parts = ["_t", "trend", "weekly", "yearly", "extra", "yhat", "y_scale", "sigma", "multiplicative", "_cp_count", "_cp_scale"]
     return with_parts.withColumn("yhat", yhat).select(*calendar.columns, *parts)
 
 
@@ -131,9 +137,8 @@ def with_intervals(predicted: DataFrame, config: ModelConfig = ModelConfig()) ->
     s = F.col("_cp_count").cast("double")
     lam = F.col("_cp_scale")
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
-    reach = lam * h
-    if config.multiplicative:
-        reach = reach * (F.lit(1.0) + F.col("weekly") + F.col("yearly") + F.col("extra"))
+    effects = F.col("weekly") + F.col("yearly") + F.col("extra")
+    reach = lam * h * F.when(_multiplicative(predicted, config), F.lit(1.0) + effects).otherwise(F.lit(1.0))
     noise_var = F.col("sigma") * F.col("sigma")
     total_var = noise_var + F.lit(2.0 / 3.0) * s * h * reach * reach
     kurtosis = F.lit(24.0 / 5.0) * s * h * F.pow(reach * reach / total_var, F.lit(2.0))

@@ -266,7 +266,7 @@ def fit_map(
     for stage, eps in enumerate(stages):
         # Early, coarse stages only need to bring the start close; the last one sets the accuracy.
         stage_tol = tol if stage == len(stages) - 1 else max(tol, 1e-7)
-        converged = False
+        converged = retried = False
         while iterations < config.max_iter:
             iterations += 1
             f0 = obj.value(z, sigma, eps)
@@ -282,11 +282,14 @@ def fit_map(
             small_step = float(np.max(np.abs(d))) < 1e-12 * (1.0 + float(np.max(np.abs(z))))
             if f0 - f2 <= stage_tol * max(1.0, abs(f2)) or small_step:
                 # A small decrease only means convergence if the step was (nearly) a Newton
-                # step; a heavily damped step is small anyway, so retry with less damping.
-                if lam_used <= 1e-6:
+                # step; a heavily damped step is small anyway, so retry once with less damping.
+                # If that ends in heavy damping too, only rounding is left to gain.
+                if lam_used <= 1e-6 or retried:
                     converged = True
                     break
-                lam = 1e-9
+                lam, retried = 1e-9, True
+            else:
+                retried = False
     k, m, delta, beta = obj.split(z)
     return Fit(
         k=float(k),

@@ -16,6 +16,8 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import report
 from panelcast.operators.calendar import changepoint_grid, future_calendar, scale_series, seasonal_features
 from panelcast.operators.model import PUBLIC_MODEL_COLUMNS
+from panelcast.operators.reconcile import forecast_errors, reconcile
+from panelcast.operators.selection import SETTINGS
 from panelcast.operators.solver import ModelConfig
 from panelcast.plans.tables import CountyTables, WideSource
 from panelcast.session import materialize, work_path
@@ -35,10 +37,12 @@ def _county_history(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(CountyTables(spark, folder).county_history(), work_path(spark, "county_history"))
 
 
-def series_forecast(spark: SparkSession, history: DataFrame, keys: list[str], name: str, regressors=("cases",), skip_incomplete=False) -> dict:
+def series_forecast(
+    spark: SparkSession, history: DataFrame, keys: list[str], name: str, regressors=("cases",), skip_incomplete=False, settings=None
+) -> dict:
     """Regressor and target fits for every series of ``keys``, stored, with predictions materialized."""
     stores = {"regressors": work_path(spark, f"{name}_regressor_models"), "target": work_path(spark, f"{name}_models")}
-    out = fc.forecast_with_regressors(history, keys, "deaths", list(regressors), PERIODS, CONFIG, stores, skip_incomplete)
+    out = fc.forecast_with_regressors(history, keys, "deaths", list(regressors), PERIODS, CONFIG, stores, skip_incomplete, settings=settings)
     out["predictions"] = materialize(out["predictions"], work_path(spark, f"{name}_predictions"))
     out["status"] = fc.model_status(out["models"], keys, out["regressor_models"])
     return out
@@ -128,10 +132,20 @@ def forecast_regressors_job(spark: SparkSession, folder: str) -> DataFrame:
     return values.select("state", "regressor", "date", "value", "is_forecast")
 
 
-def forecast_deaths_with_regressors(spark: SparkSession, folder: str) -> DataFrame:
-    """Deaths forecast with observed cases in the past and forecast cases in the future."""
+def forecast_deaths_with_regressors(spark: SparkSession, folder: str, settings: str | None = None) -> DataFrame:
+    """Deaths forecast with observed cases in the past and forecast cases in the future.
+
+    ``settings`` names a stored table of each state's own model settings, as
+    ``tune_state_models`` chooses them; other states use the default ones.
+    """
     history = _history(spark, folder)
-    out = state_forecast(spark, history)
+    own = None
+    fitted = history
+    if settings:
+        own = SETTINGS
+        defaults = {column: F.coalesce(F.col(column), F.lit(getattr(CONFIG, name))) for name, column in own.items()}
+        fitted = history.join(spark.read.parquet(settings), STATE, "left").withColumns(defaults)
+    out = series_forecast(spark, fitted, STATE, "state_forecast", settings=own)
     return report.prediction_table(out["predictions"], history, STATE, "deaths")
 
 
@@ -252,7 +266,7 @@ def forecast_all_states(
     sinks.write_partitioned(charts, f"{root}/forecast_charts", STATE)
     folds = bt.folds(history, STATE)
     backtest = materialize(
-        bt.backtest_forecasts(history, folds, STATE, "deaths", ["cases"], CONFIG, f"{root}/backtest_models"),
+        bt.backtest_forecasts(history, folds, STATE, "deaths", ["cases"], CONFIG, f"{root}/backtest_models", batches=batches),
         f"{root}/backtest",
     )
     sinks.write_partitioned(report.error_chart(backtest, STATE), f"{root}/error_charts", STATE)
@@ -301,6 +315,29 @@ def county_forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return report.prediction_table(run["predictions"], history, COUNTY, "deaths")
 
 
+def reconcile_county_forecasts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """State and county deaths forecasts, adjusted so that a state's counties add up to it on every future day.
+
+    One row per series and day: level, state, county_fips_code, date, base (the
+    series' own forecast), error_variance, adjusted. Written by state under
+    ``out``; models are kept there, so a stopped run resumes.
+    """
+    tables = CountyTables(spark, folder)
+    root, batches = out or work_path(spark, "reconciled"), fc.RESUMABLE_BATCHES if out else 1
+    counties = materialize(tables.county_history(), f"{root}/county_history")
+    states = materialize(counties.groupBy("state", "date").agg(*(F.sum(c).alias(c) for c in ("deaths", "cases"))), f"{root}/state_history")
+    stores = {"regressors": f"{root}/regressor_models", "target": f"{root}/state_models"}
+    run = fc.forecast_with_regressors(states, STATE, "deaths", ["cases"], PERIODS, CONFIG, stores, batches=batches)
+    _, predicted = fc.forecast_univariate(counties, COUNTY, "deaths", PERIODS, CONFIG, f"{root}/county_models", batches)
+    above = materialize(forecast_errors(run["predictions"], states, STATE, "deaths"), f"{root}/state_base")
+    below = materialize(forecast_errors(predicted, counties, COUNTY, "deaths"), f"{root}/county_base")
+    above, below = reconcile(above, below, STATE)
+    columns = ["level", *COUNTY, "date", "base", "error_variance", "adjusted"]
+    both = above.withColumns({"level": F.lit("state"), "county_fips_code": F.lit(None).cast("string")}).select(columns)
+    both = both.unionByName(below.withColumn("level", F.lit("county")).select(columns))
+    return sinks.write_partitioned(both, f"{root}/adjusted", STATE)
+
+
 def forecast_univariate_counties(spark: SparkSession, folder: str) -> DataFrame:
     """Every county's daily deaths forecast from its own history, with bounds."""
     history = _county_history(spark, folder)

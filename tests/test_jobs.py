@@ -148,6 +148,13 @@ def test_latest_days_read_few_columns(spark, odd_folder):
         assert plan.count("FileScan parquet") == 2 and "_2021_01_01" not in plan
 
 
+def test_daily_panel_shuffles_wide_rows_only(spark, small_folder):
+    plan = panel_jobs.county_daily_panel(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    above_unpivot, below = plan.split("Generate", 1)
+    assert "Window" in above_unpivot and "Exchange" not in above_unpivot
+    assert "SortMergeJoin" in below and below.count("Exchange") == 2
+
+
 def test_state_forecast_agrees_with_the_full_run(spark, odd_folder):
     ranked = {r["state"]: r for r in forecast_jobs.forecast_all_states(spark, odd_folder).collect()}
     one = forecast_jobs.forecast_one_state(spark, odd_folder, "AL").first()
