@@ -8,31 +8,24 @@ reads stored models instead of re-running the pandas stage.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import future_calendar
 from panelcast.operators.model import fit_models
 from panelcast.operators.predict import predict_components, with_intervals
 from panelcast.operators.solver import ModelConfig
-from panelcast.session import materialize, work_path
+from panelcast.session import is_written, materialize, work_path
 
 FINGERPRINT = "fingerprint"
 #: Parts in which a job that is meant to be resumed commits its fits.
 RESUMABLE_BATCHES = 4
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
-
-
 def series_fingerprints(
     df: DataFrame, keys: Sequence[str], date: str, target: str, regressors: Sequence[str], config: ModelConfig
 ) -> DataFrame:
@@ -70,7 +63,7 @@ def fit_or_resume(
     wanted = materialize(series_fingerprints(df, keys, date, target, regressors, config), work_path(spark, "fingerprints"))
     for batch in range(batches):
         todo = wanted.where(F.pmod(F.xxhash64(F.lit("batch"), *keys), F.lit(batches)) == batch)
-        if _exists(spark, store):
+        if is_written(spark, store):
             todo = materialize(todo.join(spark.read.parquet(store).select(*on), on, "left_anti"), work_path(spark, "to_fit"))
             if todo.isEmpty():
                 continue

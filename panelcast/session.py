@@ -46,6 +46,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was completely written at ``path``; a stopped write doesn't count."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make pandas functions of this package importable in Python workers.
 

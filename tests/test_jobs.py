@@ -149,7 +149,7 @@ def test_latest_days_read_few_columns(spark, odd_folder):
 
 
 def test_daily_panel_shuffles_wide_rows_only(spark, small_folder):
-    plan = panel_jobs.county_daily_panel(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    plan = CountyTables(spark, small_folder).daily_panel()._jdf.queryExecution().executedPlan().toString()
     above_unpivot, below = plan.split("Generate", 1)
     assert "Window" in above_unpivot and "Exchange" not in above_unpivot
     assert "SortMergeJoin" in below and below.count("Exchange") == 2
