@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents per language that the dictionaries are made of (in expectation), the
-#: longest text among them in characters, and the bytes of a dictionary.
+#: characters taken of each at most, and the bytes of a dictionary.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 20_000, 110 * 1024
 #: A text is compressed in blocks of this many bytes, so that long texts lean on the dictionary throughout.
 BLOCK_BYTES = 2048
@@ -22,7 +22,9 @@ LEAST_BYTES = 256
 LEAST_MARGIN = 0.01
 UNDETERMINED = "und"
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Numbers that regular expressions take for word characters, such as fractions and circled digits.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{re.escape(_NUMBERS)}]+")
 _OPTIONS = {
     "strategy": zstandard.STRATEGY_GREEDY, "min_match": 3, "target_length": 16, "search_log": 4,
     "window_log": 17, "hash_log": 17, "chain_log": 17, "write_content_size": False,
@@ -39,11 +41,14 @@ def learn_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENT
     """A raw-content dictionary for each value of ``lang``, from a bounded sample of (doc_id, text, lang).
 
     About ``sample_documents`` texts per language are drawn by a hash of
-    doc_id; null languages and texts over ``SAMPLE_CHARS`` take no part, and
-    equal texts count once. Mislabelled texts would spoil a dictionary, so each
+    doc_id; null languages take no part, and equal texts count once. Of a text
+    over ``SAMPLE_CHARS`` characters, so many are taken from a place that also
+    depends on doc_id, so languages of long documents are learned too. Mislabelled texts would spoil a dictionary, so each
     half of the sample is checked with dictionaries of the other.
     """
-    usable = labelled.where(f"lang is not null and length(text) between 1 and {SAMPLE_CHARS}")
+    spare = F.length("text") - SAMPLE_CHARS
+    place = F.when(spare > 0, F.pmod(F.xxhash64("doc_id"), spare + 1).cast("int")).otherwise(0)
+    usable = labelled.where("lang is not null and text != ''").withColumn("text", F.substring("text", place + 1, SAMPLE_CHARS))
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not counts:
         return {}

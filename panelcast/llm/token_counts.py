@@ -69,13 +69,14 @@ class TokenCounter:
             right = self._starts(text[border : after + self._overlap], border)
             cut = self._splice(text, set(left), set(right), border, min(len(text), border + overlap))
             if cut is None:
-                # Widen the overlap: encode the left chunk anew, further into the text.
+                # Widen the overlap: encode the left chunk anew, further into the text. If a whole
+                # chunk has no splice, double the left one, so that time stays in proportion.
                 overlap *= 2
+                if overlap > self._chunk:
+                    border, overlap = border + max(self._chunk, border - begin), self._chunk
                 left = self._starts(text[begin : border + overlap], begin)
                 if border + overlap >= len(text):
                     border = len(text)
-                elif overlap > self._chunk:
-                    border, overlap = border + overlap - self._overlap, self._overlap
                 continue
             total += sum(counted <= start < cut for start in left)
             counted, begin, border, overlap, left = cut, border, after, self._overlap, right

@@ -6,9 +6,11 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import materialize, work_path
+
 #: Example words of host names that a training corpus should leave out (gambling, adult, spam
 #: shops, malware, advertising) and of ordinary ones. They label the hosts that the classifier learns from.
 BLOCK_WORDS = """
@@ -65,11 +67,12 @@ def _best_splits(names: pd.Series, known: pd.Series) -> pd.Series:
         for word in words if words is not None else ():
             ends.setdefault(word["begin"] + word["length"], []).append((word["begin"], word["log_share"]))
         best: list[tuple[float, int]] = [(0.0, 0)]
+        unknown = (0.0, 0)  # the best begin of an unknown word, whatever its end
         for end in range(1, len(name) + 1):
             # An unknown word is the less probable the longer it is.
-            options = [(best[b][0] - 12.0 - 2.5 * (end - b), b) for b in range(max(0, end - LONGEST_WORD), end)]
-            options += [(best[b][0] + share, b) for b, share in ends.get(end, ())]
-            best.append(max(options))
+            unknown = max(unknown, (best[end - 1][0] + 2.5 * (end - 1), end - 1))
+            options = [(best[b][0] + share, b) for b, share in ends.get(end, ())]
+            best.append(max([(unknown[0] - 12.0 - 2.5 * end, unknown[1]), *options]))
         out, end = [], len(name)
         while end:
             out.append(name[best[end][1] : end])
@@ -108,7 +111,8 @@ def _vocabulary(host_names: DataFrame) -> DataFrame:
     examples = spark.createDataFrame([(w,) for w in BLOCK_WORDS + ALLOW_WORDS], "word string")
     seen = host_names.groupBy(F.col("name").alias("word")).agg((F.count("*") - 1).alias("hosts"))
     seen = seen.where("hosts > 0")
-    share = F.coalesce(F.col("hosts") / F.greatest(F.sum("hosts").over(Window.partitionBy()), F.lit(1)), F.lit(0.0)) / 2
+    total = seen.agg(F.sum("hosts")).first()[0] or 1
+    share = F.col("hosts") / total / 2
     example = F.when(F.col("example"), 0.5 / len(BLOCK_WORDS + ALLOW_WORDS)).otherwise(0.0)
     known = seen.select("word", share.alias("share")).join(examples.withColumn("example", F.lit(True)), "word", "full")
     return known.select("word", F.log(F.coalesce("share", F.lit(0.0)) + F.coalesce(example, F.lit(0.0))).alias("log_share"))
@@ -127,7 +131,8 @@ def score_urls(urls: DataFrame, blocked_share: float = BLOCKED_SHARE) -> DataFra
     hosts = urls.select("host").distinct()
     names = urls.select("host", "path", F.explode(F.concat(_names("host"), _names("path"))).alias("name"))
     host_names = names.select("host", "name").distinct()
-    split = segment_names(names, _vocabulary(host_names))
+    spark = urls.sparkSession
+    split = materialize(segment_names(names, _vocabulary(host_names)), work_path(spark, "split_names"))
 
     examples = {**dict.fromkeys(ALLOW_WORDS, 0), **dict.fromkeys(BLOCK_WORDS, 1)}
     label = F.when(F.col("word").isin(BLOCK_WORDS), 1).when(F.col("word").isin(ALLOW_WORDS), 0)
@@ -137,12 +142,12 @@ def score_urls(urls: DataFrame, blocked_share: float = BLOCKED_SHARE) -> DataFra
     labelled = of_hosts.groupBy("host").agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low = high")
     words = host_names.join(split, "name").select("host", F.explode("words").alias("word")).distinct()
     counts = words.join(labelled, "host").groupBy("word").agg(F.sum("high").alias("blocked"), F.count("*").alias("hosts"))
-    given = hosts.sparkSession.createDataFrame([(w, kind * EXAMPLE_WEIGHT, EXAMPLE_WEIGHT) for w, kind in examples.items()], "word string, blocked long, hosts long")
+    given = spark.createDataFrame([(w, kind * EXAMPLE_WEIGHT, EXAMPLE_WEIGHT) for w, kind in examples.items()], "word string, blocked long, hosts long")
     counts = counts.union(given).groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("hosts").alias("hosts"))
-    every = Window.partitionBy()
-    odds = F.log(
-        (F.col("blocked") + 1) / (F.sum("blocked").over(every) + F.count("*").over(every))
-    ) - F.log((F.col("hosts") - F.col("blocked") + 1) / (F.sum(F.col("hosts") - F.col("blocked")).over(every) + F.count("*").over(every)))
+    counts = materialize(counts, work_path(spark, "word_counts"))
+    blocked, every, distinct = counts.agg(F.sum("blocked"), F.sum("hosts"), F.count("*")).first()
+    allowed = F.col("hosts") - F.col("blocked")
+    odds = F.log((F.col("blocked") + 1) / (blocked + distinct)) - F.log((allowed + 1) / (every - blocked + distinct))
     weights = split.select("name", F.explode("words").alias("word")).join(counts.select("word", odds.alias("odds")), "word")
     weights = weights.groupBy("name").agg(F.sum("odds").alias("odds"))
     prior = math.log(blocked_share / (1 - blocked_share))

@@ -14,6 +14,8 @@ import hashlib
 import html
 import json
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,6 +46,14 @@ ASIDE_WORDS = frozenset(
     "toolbar pagination pager skip copyright disclaimer complementary contentinfo search".split()
 )
 ARTICLE_WORDS = frozenset("article main post entry content story".split())
+#: Class names that start with one of these words tell how a page is laid out, not what an element is ("no-sidebar").
+LAYOUT_WORDS = frozenset("no not non has have with without is hide show".split())
+#: Whole class names of readers' comments, which may be articles of their own.
+COMMENT_NAMES = frozenset("comment comments reply replies response responses".split())
+#: Elements that hold an article's own text, even if many articles of a host have it in common.
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre address summary".split())
+#: Elements are wrongly taken for asides if hardly more than this share of a page's text lies outside them.
+LEAST_SHARE = 0.2
 #: Distinct pages that a constant text must be on, among other texts that vary, to count as template.
 TEMPLATE_PAGES = 5
 #: Groups in which the wrappers of one host are merged at first.
@@ -58,6 +68,42 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
+def aside_kind(tag: str, attrs: str, parents: list[str]) -> int:
+    """What an element's names say about it: 0 for text, 1 for a likely aside, 2 for a certain one.
+
+    Names are judged as wholes: "sidebar" is an aside, "right-sidebar" probably
+    one, and "has-sidebar" says nothing. Inside an article, a header belongs to
+    it; an article inside another one is probably a comment.
+    """
+    names = {name for value in _NAMES.findall(attrs) for name in value.strip("\"'").lower().split()} if attrs else set()
+    if tag in ("html", "body"):
+        return 0
+    if tag in ("article", "main"):
+        return 2 if names & COMMENT_NAMES else int(tag == "article" and "article" in parents)
+    known = ASIDE_WORDS - {"header"} if "article" in parents or "main" in parents else ASIDE_WORDS
+    if names & known:
+        return 2
+    parts = [re.findall("[a-z]+", name) for name in names]
+    return int(any(words and words[0] not in LAYOUT_WORDS and known.intersection(words) for words in parts))
+
+
+def _without_asides(blocks: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[str, str]]:
+    """Blocks outside all likely asides; one that holds nearly the whole page is none."""
+    held: Counter[int] = Counter()
+    for _, text, inside in blocks:
+        held.update(dict.fromkeys(inside, len(text)))
+    largest = sorted(held, key=lambda aside: (-held[aside], aside))
+    total = sum(len(text) for _, text, _ in blocks)
+
+    def outside(spared: int) -> list[tuple[str, str]]:
+        asides = set(largest[spared:])
+        return [(path, text) for path, text, inside in blocks if asides.isdisjoint(inside)]
+
+    enough = range(len(largest) + 1)
+    spared = bisect_left(enough, LEAST_SHARE * total, key=lambda k: sum(len(text) for _, text in outside(k)))
+    return outside(spared)
+
+
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
     """(path, text) of every block with text, outside menus, adverts and the like.
 
@@ -66,8 +112,9 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
     Unclosed and misplaced tags are taken as browsers do: a block ends an open
     paragraph, and an end tag without a beginning is ignored.
     """
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its part of the path, whether its text counts
+    blocks: list[tuple[str, str, tuple[int, ...]]] = []
+    # Element, its part of the path, whether its text counts, and the likely asides around it.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
     text: list[str] = []
 
     def close_block() -> None:
@@ -75,7 +122,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             joined = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if joined and (not stack or stack[-1][2]):
-                blocks.append(("/".join(part for _, part, _ in stack), joined))
+                blocks.append(("/".join(part for _, part, *_ in stack), joined, stack[-1][3] if stack else ()))
 
     at, page = 0, page or ""
     for token in _TOKEN.finditer(page):
@@ -102,31 +149,36 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             continue
         attrs = token["attrs"] or token["attrs2"] or ""
         words = {w for names in _NAMES.findall(attrs) for w in re.findall(r"[a-z]+", names.lower())} if attrs else set()
-        inside_article = any(part in ("article", "main") for _, part, _ in stack)
+        parents = [part for _, part, *_ in stack]
+        kind = aside_kind(tag, attrs, parents)
         counts = (not stack or stack[-1][2]) and not (
             tag in SKIPPED
-            or tag == "header" and not inside_article
-            or words & ASIDE_WORDS and tag not in ("html", "body", "article", "main")
+            or tag == "header" and not {"article", "main"}.intersection(parents)
+            or kind == 2
             or attrs and _HIDDEN.search(attrs)
         )
         part = "main" if words & ARTICLE_WORDS and tag in ("div", "section", "td") else tag
-        stack.append((tag, part, counts))
+        inside = stack[-1][3] if stack else ()
+        stack.append((tag, part, counts, (*inside, token.start()) if kind == 1 else inside))
     if at < len(page) and not page.startswith("<", at):
         text.append(page[at:])
     close_block()
-    return blocks
+    return _without_asides(blocks)
 
 
 @dataclass
 class Item:
-    """One place of a wrapper: a block path with its text (None for a slot), or a repeated group of places."""
+    """One place of a wrapper: a block path with its text (None for a slot), or a repeated group of places.
+
+    ``pages`` names distinct pages that have it, as many as matter for a template.
+    """
 
     path: str
     text: str | None = None
     repeated: bool = False
     optional: bool = False
     chars: int = 0
-    pages: int = 1
+    pages: list[str] = field(default_factory=list)
     group: list[Item] = field(default_factory=list)
 
     def to_list(self) -> list:
@@ -145,7 +197,7 @@ def _joined(a: Item, b: Item, same_page: bool) -> Item:
         a.repeated or b.repeated or same_page,
         a.optional or b.optional,
         a.chars + b.chars,
-        max(a.pages, b.pages) if same_page else a.pages + b.pages,
+        sorted({*a.pages, *b.pages})[:TEMPLATE_PAGES],
         [_joined(x, y, False) for x, y in zip(a.group, b.group, strict=True)],
     )
 
@@ -239,11 +291,15 @@ def article_root(wrapper: list[Item]) -> str:
 
 
 def template_texts(wrapper: list[Item]) -> list[str]:
-    """Path and text, as the wrapper has it, of what stands at the same place of many pages whose other texts differ."""
-    places = list(_places(wrapper))
-    if not any(x.text is None and x.pages >= TEMPLATE_PAGES for x in places):
+    """Path and text, as the wrapper has it, of what stands at the same place of many pages whose other texts differ.
+
+    Paragraphs, headings, list items and the like stay, as articles may well
+    share them ("Ingredients"). Copies of one page count once.
+    """
+    places = [x for x in _places(wrapper) if len(x.pages) >= TEMPLATE_PAGES]
+    if all(x.text is not None for x in places):
         return []
-    return [f"{x.path}\n{x.text}" for x in places if x.text is not None and x.pages >= TEMPLATE_PAGES]
+    return [f"{x.path}\n{x.text}" for x in places if x.text is not None and x.path.rpartition("/")[2] not in TEXT_ELEMENTS]
 
 
 def text_hash(text: str) -> str:
@@ -263,7 +319,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             known: dict[str, list[Item]] = {}
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                items = fold_repeats([Item(path, text_hash(text), chars=len(text)) for path, text in page_blocks(page)])
+                blocks = page_blocks(page)
+                own = [text_hash("\n".join(text for _, text in blocks))]
+                items = fold_repeats([Item(path, text_hash(text), chars=len(text), pages=own) for path, text in blocks])
                 if items:
                     known[host] = align(known[host], items) if host in known else items
             yield pd.DataFrame({"host": list(known), "wrapper": [json.dumps([x.to_list() for x in w]) for w in known.values()]})

@@ -52,6 +52,13 @@ def test_segmentation_takes_the_most_probable_split(spark):
     assert found == {"newspaper": ["news", "paper"], "newpaper": ["new", "paper"]}
 
 
+def test_long_unknown_names_stay_whole(spark):
+    names = ["versicherungsvergleich", "x" * 3000]
+    words = spark.createDataFrame([("new", -3.0)], "word string, log_share double")
+    found = {r["name"]: r["words"] for r in segment_names(spark.createDataFrame([(n,) for n in names], "name string"), words).collect()}
+    assert found == {n: [n] for n in names}
+
+
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
@@ -63,6 +70,12 @@ def test_segmentation_takes_the_most_probable_split(spark):
         ('<div class="cookie-notice">no</div><div title="a>b">yes</div></span></div>', ["yes"]),
         ("<nav><ul><li>no</ul></nav><header>no</header><article><header>yes</header>2 < 3</article>", ["yes", "2 < 3"]),
         ("<form><p>no</p></form><p>&eacute;&#233;&nbsp;x", ["éé x"]),
+        ('<div class="content no-sidebar"><article><p>yes</p></article></div>', ["yes"]),
+        ('<div class="site-content has-sidebar"><p>yes</p><div class="sidebar">no</div></div>', ["yes"]),
+        ('<div class="right-sidebar"><p>a long yes</p><div class="ad">no</div></div>no', ["a long yes", "no"]),
+        ('<p>a long yes</p><div class="right-sidebar">no</div>', ["a long yes"]),
+        ('<article><div class="entry-header"><h1>yes</h1></div><p>yes</p><article>no</article></article><article class="comment">no</article>', ["yes", "yes"]),
+        ('<div class="ad">a long text of an advert</div><article>x</article>', ["x"]),
     ],
 )
 def test_blocks_of_a_page(page, texts):
@@ -102,6 +115,16 @@ def test_main_text_leaves_out_the_template(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_texts_that_articles_share_stay(spark):
+    # Made-up recipes with a common heading and note, and one article with a quotation that is stored six times.
+    rows = [(k, "http://cook.example/", f"<article><h1>Dish {k}</h1><h2>Ingredients</h2><p>Salt {k}</p><p>Serve hot.</p></article>") for k in range(10)]
+    quoted = "<body><div>On birds</div><div>They sing.</div><div>And <i>how</i>!</div></body>"
+    rows += [(20 + k, "http://bird.example/", quoted) for k in range(6)] + [(30, "http://bird.example/", "<body><div>On fish</div></body>")]
+    found = {r["page_id"]: r["main_text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(found[k] == f"Dish {k} Ingredients Salt {k} Serve hot." for k in range(10))
+    assert all(found[20 + k] == "On birds They sing. And how!" for k in range(6)) and found[30] == "On fish"
+
+
 def test_long_template_texts_are_left_out(spark):
     # Made-up pages with the same long disclaimer.
     notice = "Nothing on this site is advice of any kind. " * 20

@@ -153,11 +153,31 @@ def test_languages_of_odd_texts(spark):
     assert LanguageClassifier({})("text") == ("und", 0.0)
 
 
+def test_languages_of_long_documents_are_learned(spark):
+    draw = random.Random(2)
+    english, german = "the a of river stone under walks never green house".split(), "der die und fluss stein unter geht niemals haus nicht".split()
+    texts = [(k, " ".join(draw.choices(words, k=n)), lang, "") for k, (words, n, lang) in enumerate([(english, 5000, "en"), (german, 50, "de")] * 20)]
+    learned = learn_languages(spark.createDataFrame(texts, DOCS))
+    assert set(learned) == {"en", "de"}
+    classify = LanguageClassifier(learned)
+    assert (classify("never under the green stone")[0], classify("niemals unter die und der stein")[0]) == ("en", "de")
+    assert classify("½ ² ① Ⅳ 12")[0] == "und"
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def test_a_text_without_splices_is_encoded_a_few_times_only(model_path, monkeypatch):
+    with open(model_path, "rb") as file:
+        counter = TokenCounter(file.read(), 512, 16)
+    encoded, starts = [], TokenCounter._starts
+    monkeypatch.setattr(TokenCounter, "_starts", lambda self, text, begin: encoded.append(len(text)) or starts(self, text, begin))
+    text = "a" * 100_000
+    assert counter.count(text) == len(counter._model.encode(text)) and sum(encoded) < 6 * len(text)
+
+
 def test_token_counts_of_spliced_chunks_equal_whole_encodings(model_path):
     with open(model_path, "rb") as file:
         model = file.read()
