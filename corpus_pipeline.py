@@ -10,8 +10,15 @@ from panelcast.session import materialize, work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters and those whose language stays open."""
-    found = language.language_column(docs, language.learn_languages(docs))
+    """Drops documents without letters and those whose language stays open.
+
+    The languages are learned from the documents' labels. Without any label
+    nothing can be judged, and all documents stay.
+    """
+    learned = language.learn_languages(docs)
+    if not learned:
+        return docs
+    found = language.language_column(docs, learned)
     return docs.where(found["accepted"])
 
 
@@ -21,18 +28,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, verbatim or edited."""
+    """Drops documents that hold a benchmark item, verbatim or edited; a null text holds none."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     return docs.where(F.size(decontaminate.leak_column(docs, items)) == 0)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats or leaves out documents so that each source gets its share of all words."""
+    """Repeats or leaves out documents so that each source gets its share of all words.
+
+    A null source is a source of its own; documents with a null or empty text have no words to share and drop out.
+    """
     return mixture.mixed_documents(docs)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The shard and slot of every row of the mix, with its size and text checksum."""
+    """The shard and slot of every row of the mix, with its size and text checksum; a null text counts as empty."""
     return shards.shard_documents(docs)
 
 
