@@ -46,6 +46,11 @@ LICENSE_NAMES = {
     "cc0": "CC0-1.0",
     "cc0 1.0": "CC0-1.0",
     "gnu free documentation": "GFDL",
+    "2 clause bsd": "BSD-2-Clause",
+    "3 clause bsd": "BSD-3-Clause",
+    "lgpl 2.1": "LGPL-2.1",
+    "lgpl 3.0": "LGPL-3.0",
+    "agpl 3.0": "AGPL-3.0",
 }
 
 #: Sentences of licence texts as they read after normalisation; "*" stands for any words.
@@ -72,6 +77,15 @@ SENTENCES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
     "this work has been released into the public domain *": "public domain",
     "all rights reserved": "all rights reserved",
+    "apache license version 2.0 january 2004 *": "apache text",
+    "gnu general public license version 2 june 1991 *": "gpl 2 text",
+    "gnu general public license version 3 29 june 2007 *": "gpl 3 text",
+    "gnu lesser general public license version 2.1 february 1999 *": "lgpl 2.1 text",
+    "gnu lesser general public license version 3 29 june 2007 *": "lgpl 3 text",
+    "gnu affero general public license version 3 19 november 2007 *": "agpl 3 text",
+    "everyone is permitted to copy and distribute verbatim copies of this license document *": "verbatim copies",
+    "terms and conditions for use reproduction and distribution": "apache terms",
+    "end of terms and conditions": "end of terms",
 }
 
 #: Ordered rules: the sentences that must follow one another, "?" marking those that may be missing, and the licence.
@@ -88,17 +102,23 @@ RULES = [
     (["unlicense"], "Unlicense"),
     (["public domain"], "public domain"),
     (["all rights reserved"], "proprietary"),
+    (["apache text", "apache terms?", "end of terms?"], "Apache-2.0"),
+    (["gpl 2 text", "verbatim copies?", "end of terms?"], "GPL-2.0"),
+    (["gpl 3 text", "verbatim copies?", "end of terms?"], "GPL-3.0"),
+    (["lgpl 2.1 text", "verbatim copies?", "end of terms?"], "LGPL-2.1"),
+    (["lgpl 3 text", "verbatim copies?"], "LGPL-3.0"),
+    (["agpl 3 text", "verbatim copies?", "end of terms?"], "AGPL-3.0"),
 ]
 
 #: Every known sentence has one of these, so texts without any of them and of the openings of _NAMED are done at once.
 #: Each is within a word, as words may be parted by line ends and comment signs.
-MARKS = ("licen", "permission", "warrant", "redistribut", "copyright", "domain", "reserved", "endorse", "provided")
+MARKS = ("licen", "permission", "warrant", "redistribut", "copyright", "domain", "reserved", "endorse", "provided", "condition")
 
 FOUND = "array<struct<license: string, begin: int, end: int>>"
 
 #: A sentence's end, or an SPDX tag with its expression. The first line has the marks that known sentences run across.
 _SENTENCE_END = re.compile(
-    r"free\W+software[;:]|software\W+foundation[;:]|\bv(?:er)?\.(?=\s+\d)"
+    r"free\W+software[;:]|\blicen[cs]e:(?=[ \t])|software\W+foundation[;:]|\bv(?:er)?\.(?=\s+\d)"
     r"|spdx-license-identifier:[ \t]*(?P<tag>\(*\w[\w.+:-]*\)*(?:[ \t]+(?-i:AND|OR|WITH)[ \t]+\(*\w[\w.+:-]*\)*)*)"
     r"|(?P<end>[.!?;:](?=\s|$)|\n\s*\n)",
     re.I,
@@ -107,8 +127,12 @@ _IDENTIFIERS = {name.lower(): name for name in [*LICENSE_NAMES.values(), *(name
 _NOISE = re.compile(r"[^\w.]+|\.(?!\d)|(?<!\d)\.|_")
 _NAMED = re.compile(
     r"(?:.* )?(?:(?:is|are) )?(?:licensed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
-    r"(?P<name>.+?)(?: international| unported)?$"
+    r"(?P<name>.+)$"
 )
+_LABEL = re.compile(r"licen[cs]e (?P<name>.+)$")
+#: Words that may follow a licence's name in a sentence about it.
+_AFTER_NAME = frozenset("license licence unless see and or as in by for with except where which international unported".split())
+_FILLERS = frozenset("license licence the version international unported".split())
 _OPENING = re.compile(r"(?:released|distributed|available|published|provided)[\W_]+under\b")
 _IDENTIFIER = re.compile(r"spdx license identifier (?P<name>.+)$")
 _COMMONS = re.compile(r"(?:a )?(?:creative commons|cc) (?P<kind>by|attribution)(?P<parts>(?: (?:nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs))*)(?: (?P<version>\d\.\d))?$")
@@ -126,17 +150,36 @@ def may_state_license(text: str) -> bool:
     return any(mark in lower for mark in MARKS) or "under" in lower and bool(_OPENING.search(lower))
 
 
+def _plain(words: list[str]) -> str:
+    """A licence name in one spelling: "gplv3", "gpl v3" and "gpl version 3.0" are all "gpl 3"."""
+    name = re.sub(r"\b([al]?gpl)v?(?=\d)", r"\1 ", " ".join(w for w in words if w not in _FILLERS))
+    return re.sub(r"\bv(?=\d)|(?<=\d)\.0\b", "", name)
+
+
+_KNOWN_NAMES = {_plain(name.split()): known for name, known in LICENSE_NAMES.items()}
+
+
 def named_license(sentence: str) -> str | None:
-    """The licence that a normalised sentence names, such as "licensed under the mit license"."""
-    match = _IDENTIFIER.search(sentence) or _NAMED.match(sentence)
+    """The licence that a normalised sentence names, such as "licensed under the mit license see below".
+
+    The longest known name counts, if the sentence ends there or goes on with a
+    word that can follow a name. So "under the mit guidance" names none.
+    """
+    match = _IDENTIFIER.search(sentence) or _NAMED.match(sentence) or _LABEL.match(sentence)
     if not match:
         return None
-    name = " ".join(w for w in match["name"].split() if w not in ("license", "licence", "the"))
-    commons = _COMMONS.match(name)
-    if commons:
-        parts = [_PARTS[x] for x in commons["parts"].split()]
-        return "-".join(["CC", "BY", *parts] + ([commons["version"]] if commons["version"] else []))
-    return LICENSE_NAMES.get(name)
+    words = match["name"].split()
+    for end in range(min(len(words), 12), 0, -1):
+        if end < len(words) and words[end] not in _AFTER_NAME:
+            continue
+        commons = _COMMONS.match(" ".join(w for w in words[:end] if w not in _FILLERS))
+        if commons:
+            parts = [_PARTS[x] for x in commons["parts"].split()]
+            return "-".join(["CC", "BY", *parts] + ([commons["version"]] if commons["version"] else []))
+        known = _KNOWN_NAMES.get(_plain(words[:end]))
+        if known:
+            return known
+    return None
 
 
 def tagged_licenses(expression: str) -> list[str]:

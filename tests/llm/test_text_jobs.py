@@ -207,6 +207,14 @@ Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRES
         (None, []),
         ("", []),
         ("You need a licence to drive. No permission, no warranty.", []),
+        ("She works under the MIT guidance. It was published under the Apache helicopter. The license expired.", []),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Content is available under CC BY-SA 3.0 unless otherwise noted.", ["CC-BY-SA-3.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("Licensed under GPL v3. Licensed under the LGPL version 2.1.", ["GPL-3.0", "LGPL-2.1"]),
+        ("Author: me\nLicense: MIT\n\nLicense: see below", ["MIT"]),
+        ("   Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n 1. Definitions.", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <http://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.", ["GPL-3.0"]),
         ("Some text\nLicensed under the Apache License, Version 2.0.\nMore", ["Apache-2.0"]),
         ("Released under the MIT License. Licensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
         ("This work is licensed under the GNU General Public\nLicense, version 3.", ["GPL-3.0"]),
@@ -268,6 +276,11 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007"),
     ("public domain", "This work has been released into the public domain by its author."),
     ("proprietary", "Copyright 2020 Somebody. All rights reserved."),
 ]
