@@ -75,3 +75,11 @@ SELECT l.state, l.county_fips_code, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
 FROM latest l
 WHERE NOT EXISTS (SELECT 1 FROM panel p
                   WHERE p.state = l.state AND p.county_fips_code = l.county_fips_code AND p.date = l.report_date)"""
+
+COMPACT_REPORT_LOG_SQL = """
+SELECT report_date,
+       COUNT(*) AS log_rows,
+       COUNT(*) - COUNT(DISTINCT report_id) AS resent_rows,
+       COUNT(DISTINCT report_id) - COUNT(DISTINCT (state, county_fips_code)) AS superseded_reports,
+       COUNT(DISTINCT (state, county_fips_code)) AS snapshot_rows
+FROM county_daily_reports GROUP BY report_date"""
