@@ -23,8 +23,9 @@ LEAST_MARGIN = 0.01
 UNDETERMINED = "und"
 
 #: Numbers that regular expressions take for word characters, such as fractions and circled digits.
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{re.escape(_NUMBERS)}]+")
+_NUMBERS = frozenset(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha())
+_BLANKS = dict.fromkeys(map(ord, _NUMBERS), " ")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 _OPTIONS = {
     "strategy": zstandard.STRATEGY_GREEDY, "min_match": 3, "target_length": 16, "search_log": 4,
     "window_log": 17, "hash_log": 17, "chain_log": 17, "write_content_size": False,
@@ -33,7 +34,10 @@ _OPTIONS = {
 
 def _letters(text: str | None) -> bytes:
     """The lower-case words of a text; digits, marks and line breaks say nothing about the language."""
-    words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    lower = (text or "").lower()
+    if not lower.isascii() and not _NUMBERS.isdisjoint(lower):
+        lower = lower.translate(_BLANKS)
+    words = _NOT_LETTERS.sub(" ", lower).strip()
     return f" {words} ".encode("utf-8", "replace") if words else b""
 
 
