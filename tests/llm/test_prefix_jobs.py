@@ -34,6 +34,27 @@ def test_shards_are_contiguous_balanced_and_gapless(spark):
         assert [slot for _, _, s, slot in placed if s == k] == list(range(shards.count(k)))
 
 
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    draw = random.Random(6)
+    texts = [(f"text {k} " * 40, draw.randint(1, 9)) for k in range(3000)] + [("hot " * 60, 9000)]
+    rows = [(k, text, "a", "x") for k, text in enumerate(t for t, copies in texts for _ in range(copies))]
+    placed = shard_documents(spark.createDataFrame(rows, DOCS).repartition(6), 12).collect()
+    shards, sizes = {}, [0] * 12
+    for r in placed:
+        shards.setdefault(r["text_crc32"], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert sum(len(found) > 1 for found in shards.values()) == 1  # the text that fills a third of all shards
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes) / 12
+    for k in range(12):
+        assert sorted(r["slot"] for r in placed if r["shard"] == k) == list(range(sum(r["shard"] == k for r in placed)))
+
+
+def test_columns_may_have_any_name(spark):
+    rows = spark.createDataFrame([(k, 5, "r", 1) for k in range(8)], "doc_id int, size int, rank string, line_end int")
+    placed = balanced_shards(rows, 4)
+    assert placed.columns == ["doc_id", "size", "rank", "line_end", "shard", "slot"] and placed.count() == 8
+
+
 def test_shards_of_odd_documents(spark):
     rows = [(1, None, "a", "x"), (2, "", "a", None), (3, "é" * 50, None, ""), (3, "é" * 50, None, ""), (None, "b", "b", "b")]
     placed = shard_documents(spark.createDataFrame(rows, DOCS), 2).collect()
