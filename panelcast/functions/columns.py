@@ -87,9 +87,10 @@ def null_safe_difference(current: Column, previous: Column) -> Column:
 
 
 def epoch_days(column: str | Column) -> Column:
-    """Days since 1970-01-01 UTC as a double, for dates or timestamps."""
+    """Days since 1970-01-01 UTC as a double; those of a timestamp include its time of day."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.unix_date(c.cast("date")).cast("double")
+    instant = F.unix_micros(c.cast("timestamp")) / F.lit(86_400e6)
+    return F.when(F.typeof(c) == "date", F.unix_date(c.cast("date")).cast("double")).otherwise(instant)
 
 
 def fourier_term_list(day: Column, period: float, order: int) -> list[Column]:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import fourier_term_list, fourier_terms
+from panelcast.functions.columns import epoch_days, fourier_term_list, fourier_terms
 from panelcast.operators.solver import WEEK, YEAR, ModelConfig
 
 
@@ -31,7 +31,7 @@ def future_calendar(history: DataFrame, keys: Sequence[str] = ("state",), period
 
 def seasonal_columns(date: str = "date", config: ModelConfig = ModelConfig()) -> dict:
     """weekly and yearly Fourier arrays of a date column, keyed by output name."""
-    day = F.unix_date(F.col(date)).cast("double")
+    day = epoch_days(date)
     return {
         "weekly": fourier_terms(day, WEEK, config.weekly_order),
         "yearly": fourier_terms(day, YEAR, config.yearly_order),
@@ -40,7 +40,7 @@ def seasonal_columns(date: str = "date", config: ModelConfig = ModelConfig()) ->
 
 def seasonal_term_lists(date: str = "date", config: ModelConfig = ModelConfig()) -> dict:
     """weekly and yearly Fourier terms of a date column as lists of scalar columns."""
-    day = F.unix_date(F.col(date)).cast("double")
+    day = epoch_days(date)
     return {
         "weekly": fourier_term_list(day, WEEK, config.weekly_order),
         "yearly": fourier_term_list(day, YEAR, config.yearly_order),
