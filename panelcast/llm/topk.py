@@ -16,8 +16,6 @@ BLOCK, HEAD = 4096, 16
 #: Relative room for rounding in bounds; scores themselves are exact integers.
 _SLACK = 1e-6
 
-_BLOCKS = "side int, block long, ids binary, vectors binary, longest double, dims int"
-
 
 def _rotation(vectors: DataFrame, dims: int) -> np.ndarray:
     """The singular directions of all vectors, strongest first, from their summed outer products."""
@@ -113,7 +111,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             lengths = np.linalg.norm(matrix, axis=1)
             order = np.argsort(-lengths, kind="stable")
             yield pd.DataFrame(
-                [(block, rows["vec_id"].to_numpy()[order].tobytes(), matrix[order].tobytes())], columns=["block", "ids", "vectors"]
+                [(block, rows["vec_id"].to_numpy()[order].tobytes(), matrix[order].tobytes(), lengths.max())],
+                columns=["block", "ids", "vectors", "length"],
             )
 
     def unpacked(row: dict) -> dict:
@@ -122,7 +121,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     blocks = max(1, -(-shape["rows"] // BLOCK))
     by_length = vectors.select("vec_id", "vector", length.alias("length")).repartitionByRange(blocks, F.desc("length"), "vec_id")
-    schema = "block int, ids binary, vectors binary"
+    schema = "block int, ids binary, vectors binary, length double"
     packed = materialize(by_length.withColumn("block", F.spark_partition_id()).mapInPandas(pack, schema), work_path(spark, "vectors"))
     asked = queries.select("vec_id", "vector").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // BLOCK)))).cast("int"))
     asked = materialize(asked.repartition("block").mapInPandas(pack, schema), work_path(spark, "queries"))
@@ -136,7 +135,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 top = _block_top(own, unpacked(row), least, k, rotation.value)
                 yield top.assign(block=row["query_block"])
 
-    asked = asked.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    asked = asked.withColumnsRenamed({c: f"query_{c}" for c in ("block", "ids", "vectors", "length")})
     result = "query_id long, vec_id long, score long, block int"
     longest = packed.agg(F.min("block")).first()[0]
     first_pairs = asked.join(packed.where(F.col("block") == longest), F.lit(True)).withColumn("least", F.lit(None).cast("binary"))
@@ -146,11 +145,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         ids = np.frombuffer(block["query_ids"].iloc[0], np.int64)
         ranked = block.dropna(subset="score").groupby("query_id")["score"]
         least = ranked.min()[ranked.size() >= k]
-        return pd.DataFrame({"query_block": block["query_block"].iloc[:1], "least": [least.reindex(ids).fillna(-np.inf).to_numpy(float).tobytes()]})
+        least = least.reindex(ids).fillna(-np.inf).to_numpy(float)
+        return pd.DataFrame({"query_block": block["query_block"].iloc[:1], "least": [least.tobytes()], "lowest": [least.min()]})
 
     seen = asked.select("query_block", "query_ids").join(first.withColumnRenamed("block", "query_block"), "query_block", "left")
-    least = seen.groupBy("query_block").applyInPandas(thresholds, "query_block int, least binary")
-    others = asked.join(least, "query_block").join(packed.where(F.col("block") != longest), F.lit(True))
+    least = seen.groupBy("query_block").applyInPandas(thresholds, "query_block int, least binary, lowest double")
+    # Two blocks meet only if their longest vectors could reach the lowest threshold, so the rest is never sent anywhere.
+    reach = F.col("query_length") * F.col("length")
+    may_matter = (F.col("block") != longest) & (reach + _SLACK * (1 + reach) >= F.col("lowest"))
+    others = asked.join(least, "query_block").join(packed, may_matter)
     best = first.union(others.repartition(blocks).mapInPandas(search, result))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
