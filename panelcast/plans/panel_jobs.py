@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import analytics, feed, quality
+from panelcast.operators.nowcast import nowcast
 from panelcast.operators.panel import filter_one_series, long_counts, repair_cumulative, series_extent
 from panelcast.plans.tables import CASES, DEATHS, CountyTables, WideSource
 from panelcast.session import materialize, work_path
@@ -224,6 +225,11 @@ def daily_report_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return feed.source_lateness(CountyTables(spark, folder).reports())
 
 
+def nowcast_recent_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated final figures of each state's last 14 days, while late reports are missing."""
+    return nowcast(CountyTables(spark, folder).reports())
+
+
 def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much later revisions changed the summed figures, per state and day."""
     return feed.revision_impact(CountyTables(spark, folder).reports())

@@ -83,3 +83,33 @@ SELECT report_date,
        COUNT(DISTINCT report_id) - COUNT(DISTINCT (state, county_fips_code)) AS superseded_reports,
        COUNT(DISTINCT (state, county_fips_code)) AS snapshot_rows
 FROM county_daily_reports GROUP BY report_date"""
+
+NOWCAST_RECENT_REPORTS_SQL = """
+WITH figures AS (
+  SELECT DISTINCT report_id, state, county_fips_code, report_date, reported_at, 'cases' AS measure, cumulative_cases AS figure FROM county_daily_reports
+  UNION ALL
+  SELECT DISTINCT report_id, state, county_fips_code, report_date, reported_at, 'deaths', cumulative_deaths FROM county_daily_reports
+),
+newest AS (SELECT MAX(report_date) AS n FROM county_daily_reports),
+moments AS (
+  SELECT CAST(n - CAST(b AS INTEGER) AS DATE) AS d, a AS age, CAST(n - CAST(b AS INTEGER) + CAST(a AS INTEGER) AS TIMESTAMP) AS t
+  FROM newest, range(28, 84) x(b), range(1, 15) y(a)
+  UNION ALL SELECT CAST(n - CAST(b AS INTEGER) AS DATE), 0, CAST(n + 1 AS TIMESTAMP) FROM newest, range(0, 84) x(b) WHERE b < 14 OR b >= 28
+  UNION ALL SELECT CAST(n - CAST(b AS INTEGER) AS DATE), -1, TIMESTAMP '9999-01-01' FROM newest, range(0, 14) x(b)
+),
+latest AS (
+  SELECT state, county_fips_code, measure, d, age, ARG_MAX(figure, ROW(report_date, reported_at, report_id)) AS figure
+  FROM moments JOIN figures ON report_date <= d AND CAST(reported_at AS TIMESTAMP) < t
+  WHERE figure IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT state, measure, d, age, CAST(SUM(figure) AS BIGINT) AS total FROM latest GROUP BY ALL),
+shares AS (
+  SELECT w.state, w.measure, a.age, COALESCE(SUM(k.total), 0) / NULLIF(w.total, 0) AS completeness
+  FROM (SELECT state, measure, SUM(total) AS total FROM totals, newest WHERE age = 0 AND d <= n - 28 GROUP BY ALL) w
+  CROSS JOIN range(1, 15) a(age) LEFT JOIN totals k ON k.state = w.state AND k.measure = w.measure AND k.age = a.age
+  GROUP BY w.state, w.measure, a.age, w.total
+)
+SELECT r.state, r.d AS date, r.measure, r.total AS reported, s.completeness, r.total / NULLIF(s.completeness, 0) AS estimate, f.total AS final_total
+FROM totals r CROSS JOIN newest JOIN totals f ON f.state = r.state AND f.measure = r.measure AND f.d = r.d AND f.age = -1
+LEFT JOIN shares s ON s.state = r.state AND s.measure = r.measure AND s.age = n + 1 - r.d
+WHERE r.age = 0 AND r.d > n - 14"""
