@@ -177,6 +177,27 @@ def forecast_with_regressors(
     return {"regressor_models": reg_models, "regressor_values": values, "models": models, "predictions": predicted}
 
 
+def forecast_scenarios(
+    models: DataFrame,
+    scenarios: DataFrame,
+    keys: Sequence[str],
+    regressors: Sequence[str],
+    baseline: str,
+    config: ModelConfig = ModelConfig(),
+) -> DataFrame:
+    """The target's forecast under each scenario's regressor values: keys, scenario, date, regressors, yhat, difference.
+
+    ``scenarios`` holds keys, scenario, date and the regressors. All scenarios
+    share each series' one model, and none affects another. ``difference`` is
+    against the same day of the ``baseline`` scenario, null where that has no
+    such day. Series whose fit failed have no rows.
+    """
+    columns = [*keys, "scenario", "date", *regressors]
+    predicted = predict_components(scenarios.select(columns), models, keys, regressors, config).select(*columns, "yhat")
+    expected = F.max(F.when(F.col("scenario") == baseline, F.col("yhat"))).over(Window.partitionBy(*keys, "date"))
+    return predicted.withColumn("difference", F.col("yhat") - expected)
+
+
 def model_status(models: DataFrame, keys: Sequence[str], reg_models: DataFrame | None = None) -> DataFrame:
     """Per key: 'ok', or the first failing reason of the target model or a regressor model."""
     status = models.select(*keys, F.col("status").alias("_target_status"))

@@ -149,6 +149,36 @@ def forecast_deaths_with_regressors(spark: SparkSession, folder: str, settings:
     return report.prediction_table(out["predictions"], history, STATE, "deaths")
 
 
+def forecast_case_scenarios(
+    spark: SparkSession,
+    folder: str,
+    scenarios: DataFrame | None = None,
+    out: str | None = None,
+    sources: dict[str, WideSource] | None = None,
+) -> DataFrame:
+    """Each state's deaths forecast for other future cases than expected: state, scenario, date, cases, yhat, difference.
+
+    ``scenarios`` is the user's own table of scenario, state, date and cases.
+    Without it, the expected cases are halved and doubled. The scenario
+    'expected' is always there, and the differences are against it. Models are
+    kept under ``out`` and fitted once for all scenarios.
+    """
+    root = out or work_path(spark, "scenarios")
+    history = materialize(CountyTables(spark, folder, sources or {}).state_history(), f"{root}/history")
+    ahead = future_calendar(history.where(F.col("deaths").isNotNull()), STATE, PERIODS).where("is_future")
+    batches = fc.RESUMABLE_BATCHES if out else 1
+    _, values = fc.forecast_regressors(history, STATE, ["cases"], PERIODS, CONFIG, f"{root}/regressor_models", ahead, batches)
+    expected = materialize(values.select("state", "date", F.col("value").alias("cases")), f"{root}/expected_cases")
+    factors = {"expected": 1.0} if scenarios is not None else {"halved": 0.5, "expected": 1.0, "doubled": 2.0}
+    named = F.inline(F.array(*[F.struct(F.lit(n).alias("scenario"), (F.col("cases") * f).alias("cases")) for n, f in factors.items()]))
+    table = expected.select("state", "date", named)
+    if scenarios is not None:
+        own = scenarios.where("scenario != 'expected'").withColumn("cases", F.col("cases").cast("double"))
+        table = table.unionByName(own.select(table.columns))
+    models = fc.fit_or_resume(history, STATE, "date", "deaths", ["cases"], CONFIG, f"{root}/models", batches)
+    return fc.forecast_scenarios(models, table, STATE, ["cases"], "expected", CONFIG)
+
+
 def significant_changepoints(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Changepoint dates where a state's fitted slope changes by at least 0.01; ``models`` is a stored model table."""
     history = _history(spark, folder)

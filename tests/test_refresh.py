@@ -111,6 +111,24 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, few_states, reports,
         assert r["verdict"] == ("above" if r["observed"] > r["yhat_upper"] else "below" if r["observed"] < r["yhat_lower"] else "within")
 
 
+def test_scenarios_share_one_model(spark, few_states, scratch):
+    """One run with the given factors, one with the user's own table, and the plain forecast, on the same stored models."""
+    found = {(r["state"], r["scenario"], r["date"]): r for r in forecast_jobs.forecast_case_scenarios(spark, few_states, out=scratch).collect()}
+    assert len(found) == 3 * 3 * 90 and spark.read.parquet(f"{scratch}/models").count() == 3
+    for (state, scenario, date), row in found.items():
+        expected = found[state, "expected", date]
+        assert row["difference"] == row["yhat"] - expected["yhat"]
+        assert row["cases"] == expected["cases"] * {"halved": 0.5, "expected": 1, "doubled": 2}[scenario]
+        assert found[state, "doubled", date]["difference"] == pytest.approx(-2 * found[state, "halved", date]["difference"], abs=1e-6)
+    plain = forecast_jobs.forecast_deaths_with_regressors(spark, few_states).where("date > '2022-10-17'").collect()
+    assert {(r["state"], r["date"]): r["yhat"] for r in plain} == pytest.approx({k[::2]: r["yhat"] for k, r in found.items() if k[1] == "expected"})
+
+    own = spark.createDataFrame([("wave", "OH", dt.date(2022, 11, 1), 900)], "scenario string, state string, date date, cases long")
+    rows = {r["scenario"]: r for r in forecast_jobs.forecast_case_scenarios(spark, few_states, own, scratch).where("state = 'OH' and date = '2022-11-01'").collect()}
+    assert set(rows) == {"expected", "wave"} and rows["wave"]["cases"] == 900
+    assert rows["expected"]["yhat"] == found["OH", "expected", dt.date(2022, 11, 1)]["yhat"]
+
+
 def test_recent_days_do_not_reach_the_earlier_forecast(spark, few_states):
     history = CountyTables(spark, few_states).state_history().cache()
     recent = F.col("date") > F.lit(dt.date(2022, 7, 19))
