@@ -27,9 +27,15 @@ _NUMBERS = frozenset(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric()
 _BLANKS = dict.fromkeys(map(ord, _NUMBERS), " ")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _OPTIONS = {
-    "strategy": zstandard.STRATEGY_GREEDY, "min_match": 3, "target_length": 16, "search_log": 4,
-    "window_log": 17, "hash_log": 17, "chain_log": 17, "write_content_size": False,
-}
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 3,
+    "target_length": 16,
+    "search_log": 4,
+    "window_log": 17,
+    "hash_log": 17,
+    "chain_log": 17,
+    "write_content_size": False,
+}
 
 
 def _letters(text: str | None) -> bytes:

@@ -87,9 +87,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     doubles, of up to 2^53 in any inner product), so scores are exact. A query
     is not compared with the vector of its own id. Vectors are laid into blocks
     by descending length. Queries first meet the block of the longest vectors,
-    which gives each a threshold that its answers must reach; then every block
-    of queries meets every other block of vectors, which the bounds mostly
-    prune. Null vectors, null ids and vectors with null or non-finite components take
+    which gives each a threshold that its answers must reach; then blocks meet
+    if their longest vectors could reach it, and the bounds prune further. Null vectors, null ids and vectors with null or non-finite components take
     no part; shorter vectors count as if they ended in zeros. Repeated rows
     are repeated candidates. Without vectors there are no rows.
     """
