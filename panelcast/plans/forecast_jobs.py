@@ -8,6 +8,8 @@ report reuses the stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import report
 from panelcast.operators.calendar import changepoint_grid, future_calendar, scale_series, seasonal_features
 from panelcast.operators.model import PUBLIC_MODEL_COLUMNS
+from panelcast.operators.panel import long_counts, repair_cumulative
+from panelcast.operators.pooled import learn_weights, pooled_forecast, series_spans
 from panelcast.operators.reconcile import forecast_errors, reconcile
 from panelcast.operators.selection import SETTINGS
 from panelcast.operators.solver import ModelConfig
@@ -384,3 +388,38 @@ def county_backtest_rmse(spark: SparkSession, folder: str) -> DataFrame:
         work_path(spark, "county_backtest"),
     )
     return bt.rolling_rmse(backtest.withColumn("error", F.col("actual") - F.col("yhat")), COUNTY)
+
+
+def forecast_counties_pooled(
+    spark: SparkSession, folder: str, out: str | None = None, sources: dict[str, WideSource] | None = None
+) -> DataFrame:
+    """Every county's daily deaths from one model of all counties: the last 90 days as a check, and the next 90.
+
+    The forecast of past days is made from earlier days alone, repaired
+    without the later ones, so that its errors show what to expect of the
+    other. Counties without any count of deaths are left out. ``out`` gets the
+    repaired panel, the two models (feature, weight) and the forecasts by
+    state; ``sources`` names other places for the wide tables, see
+    ``CountyTables``.
+    """
+    t = CountyTables(spark, folder, sources or {})
+    root = out or work_path(spark, "pooled_forecast")
+    counts = long_counts(t.cases(), t.deaths())
+    panel = materialize(repair_cumulative(counts), f"{root}/panel")
+    counties = panel.where("deaths is not null").select(*COUNTY).distinct()
+    last = panel.agg(F.max("date")).first()[0] or t.days()[-1]
+    earlier = last - dt.timedelta(days=PERIODS)
+    forecasts = {}
+    for name, end, known in (
+        ("check", earlier, repair_cumulative(counts.where(F.col("date") <= F.lit(earlier)))),
+        ("future", last, panel),
+    ):
+        spans = materialize(series_spans(known, COUNTY, "daily_deaths", end, PERIODS), f"{root}/{name}_spans")
+        weights = materialize(learn_weights(spans, COUNTY, end, PERIODS), f"{root}/{name}_model")
+        forecasts[name] = pooled_forecast(counties, spans, weights, COUNTY, end, PERIODS)
+    actual = panel.where(F.col("date") > F.lit(earlier)).select(*COUNTY, "date", F.col("daily_deaths").alias("actual"))
+    past = forecasts["check"].join(actual, [*COUNTY, "date"]).select(*COUNTY, "date", F.lit(False).alias("is_future"), "actual", "yhat")
+    future = forecasts["future"].select(
+        *COUNTY, "date", F.lit(True).alias("is_future"), F.lit(None).cast("bigint").alias("actual"), "yhat"
+    )
+    return sinks.write_partitioned(past.union(future), f"{root}/forecasts", ["state"])
