@@ -32,26 +32,33 @@ BLOCK_CHARS = 16_000_000
 LEAKS = "array<struct<item_id: bigint, score: double, begin: int, end: int>>"
 
 
-def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
-    """The best local alignment of two word sequences: (score, first word, word after the last) in ``words``."""
-    across = np.arange(len(words) + 1)
-    table = np.zeros((len(item) + 1, len(words) + 1), np.int32)
-    for i, word in enumerate(item):
-        above = table[i]
-        best = np.maximum(above + MISMATCH, 0)
-        np.maximum(best[1:], above[:-1] + np.where(words == word, MATCH, MISMATCH), out=best[1:])
+def _best_end(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """The score of the best local alignment, and after which of ``words`` the first one of that score ends."""
+    gaps = MISMATCH * np.arange(len(words) + 1)
+    row = np.zeros(len(words) + 1, int)
+    score = end = 0
+    for word in item:
+        best = np.maximum(row + MISMATCH, 0)
+        np.maximum(best[1:], row[:-1] + np.where(words == word, MATCH, MISMATCH), out=best[1:])
         # A gap in the item: the best cell to the left, less its distance.
-        table[i + 1] = np.maximum.accumulate(best - MISMATCH * across) + MISMATCH * across
-    i, j = np.unravel_index(int(table.argmax()), table.shape)
-    score, end = float(table[i, j]), int(j)
-    while table[i, j] > 0:
-        if table[i, j] == table[i - 1, j - 1] + (MATCH if words[j - 1] == item[i - 1] else MISMATCH):
-            i, j = i - 1, j - 1
-        elif table[i, j] == table[i - 1, j] + MISMATCH:
-            i -= 1
-        else:
-            j -= 1
-    return score, int(j), end
+        row = np.maximum.accumulate(best - gaps) + gaps
+        at = int(row.argmax())
+        if (row[at], -at) > (score, -end):
+            score, end = int(row[at]), at
+    return score, end
+
+
+def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
+    """The best local alignment of two word sequences: (score, first word, word after the last) in ``words``.
+
+    Only one row of scores is kept, so memory grows with the words alone. The
+    first word is where the best alignment of the reversed sequences ends.
+    """
+    score, end = _best_end(item, words)
+    # With more other words than this, their cost outweighs all matches.
+    begin = max(0, end - len(item) * (MATCH - MISMATCH) // -MISMATCH)
+    _, length = _best_end(item[::-1], words[begin:end][::-1])
+    return float(score), end - length, end
 
 
 def _seed_grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

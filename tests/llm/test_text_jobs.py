@@ -134,7 +134,22 @@ def test_alignment_matches_the_textbook_recurrence():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = max(0, table[i][j] + (2 if x == y else -1), table[i][j + 1] - 1, table[i + 1][j] - 1)
-        assert align(np.array(a), np.array(b))[0] == max(map(max, table))
+        score, begin, end = align(np.array(a), np.array(b))
+        assert score == max(map(max, table))
+        assert align(np.array(a), np.array(b[begin:end])) == (score, 0, end - begin)
+
+
+def test_alignment_with_a_long_repetitive_text_takes_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    item = np.arange(300)
+    words = np.concatenate([np.full(9, -1), np.tile(item, 400)])
+    tracemalloc.start()
+    assert align(item, words) == (600, 9, 309)
+    assert tracemalloc.get_traced_memory()[1] < 100 * len(words)
+    tracemalloc.stop()
 
 
 def test_languages_of_held_out_documents(spark, small_folder):
