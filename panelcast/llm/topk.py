@@ -13,6 +13,8 @@ from panelcast.session import materialize, work_path
 
 #: Vectors per block on either side, and the rotated dimensions that the first bound looks at.
 BLOCK, HEAD = 4096, 16
+#: Blocks of queries that are sent to all vectors at once.
+SENT_BLOCKS = 32
 #: Relative room for rounding in bounds; scores themselves are exact integers.
 _SLACK = 1e-6
 
@@ -63,11 +65,16 @@ def _block_top(queries: dict, candidates: dict, least: np.ndarray, k: int, rotat
             break
         bound = q_turned[active, :HEAD] @ c_turned[part, :HEAD].T + np.outer(q_rest[active], c_rest[part])
         rows, columns = np.nonzero(bound + room[active, None] >= least[active, None])
-        scores = np.einsum("ij,ij->i", q[active[rows]], c[start + columns])
+        if 16 * len(rows) < bound.size:
+            scores = np.einsum("ij,ij->i", q[active[rows]], c[start + columns])
+        else:  # Picking out the vectors of many pairs takes more time and memory than a whole product.
+            scores = (q[active] @ c[part].T)[rows, columns]
+        reached = scores >= least[active[rows]]
+        rows, columns, scores = rows[reached], columns[reached], scores[reached]
         ids = candidates["ids"][start + columns]
         first = np.searchsorted(rows, np.arange(len(active) + 1))
-        for i, query in enumerate(active):
-            own = slice(first[i], first[i + 1])
+        for i in np.flatnonzero(np.diff(first)):
+            query, own = active[i], slice(first[i], first[i + 1])
             other = ids[own] != queries["ids"][query]
             if not other.any():
                 continue
@@ -122,8 +129,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     by_length = vectors.select("vec_id", "vector", length.alias("length")).repartitionByRange(blocks, F.desc("length"), "vec_id")
     schema = "block int, ids binary, vectors binary, length double"
     packed = materialize(by_length.withColumn("block", F.spark_partition_id()).mapInPandas(pack, schema), work_path(spark, "vectors"))
-    asked = queries.select("vec_id", "vector").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // BLOCK)))).cast("int"))
-    asked = materialize(asked.repartition("block").mapInPandas(pack, schema), work_path(spark, "queries"))
+    query_blocks = max(1, -(-queries.count() // BLOCK))
+    asked = queries.select("vec_id", "vector").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
+    asked = materialize(asked.repartition(query_blocks, "block").mapInPandas(pack, schema), work_path(spark, "queries"))
 
     def search(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
@@ -140,19 +148,25 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     first_pairs = asked.join(packed.where(F.col("block") == longest), F.lit(True)).withColumn("least", F.lit(None).cast("binary"))
     first = materialize(first_pairs.mapInPandas(search, result), work_path(spark, "first"))
 
-    def thresholds(block: pd.DataFrame) -> pd.DataFrame:
+    def thresholds(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         ids = np.frombuffer(block["query_ids"].iloc[0], np.int64)
-        ranked = block.dropna(subset="score").groupby("query_id")["score"]
+        ranked = found.groupby("query_id")["score"]
         least = ranked.min()[ranked.size() >= k]
         least = least.reindex(ids).fillna(-np.inf).to_numpy(float)
         return pd.DataFrame({"query_block": block["query_block"].iloc[:1], "least": [least.tobytes()], "lowest": [least.min()]})
 
-    seen = asked.select("query_block", "query_ids").join(first.withColumnRenamed("block", "query_block"), "query_block", "left")
-    least = seen.groupBy("query_block").applyInPandas(thresholds, "query_block int, least binary, lowest double")
+    # Grouped side by side, so that a block's ids come once and not with every score.
+    scored = first.select("block", "query_id", "score").groupBy("block")
+    least = asked.select("query_block", "query_ids").groupBy("query_block").cogroup(scored)
+    least = least.applyInPandas(thresholds, "query_block int, least binary, lowest double")
     # Two blocks meet only if their longest vectors could reach the lowest threshold, so the rest is never sent anywhere.
     reach = F.col("query_length") * F.col("length")
     may_matter = (F.col("block") != longest) & (reach + _SLACK * (1 + reach) >= F.col("lowest"))
-    others = asked.join(least, "query_block").join(packed, may_matter)
-    best = first.union(others.repartition(blocks).mapInPandas(search, result))
+    asked = materialize(asked.join(least, "query_block"), work_path(spark, "asked"))
+    best = first
+    # Queries are sent to the vectors, a bounded number of blocks at a time, so that no pair of blocks is stored or shuffled.
+    for start in range(0, query_blocks, SENT_BLOCKS):
+        sent = asked.where(F.col("query_block").between(start, start + SENT_BLOCKS - 1))
+        best = best.union(packed.join(F.broadcast(sent), may_matter).mapInPandas(search, result))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, topk
 from panelcast.llm.topk import top_inner_products
 from panelcast.llm.url_filter import judge_urls, segment_names
 from panelcast.llm.wrappers import Item, align, extract_main_text, fold_repeats, page_blocks
@@ -179,3 +179,15 @@ def test_few_or_no_vectors(spark):
 def test_embedding_job_on_odd_rows(spark, odd_folder):
     rows = jobs.nearest_embeddings(spark, odd_folder).collect()
     assert rows and all(r["query_id"] % 100 == 0 and r["query_id"] != r["vec_id"] for r in rows)
+
+
+def test_thresholds_group_ids_apart_from_scores(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    monkeypatch.setattr(topk, "SENT_BLOCKS", 2)
+    rows = [(i, [float((i * j) % 23 - 11) for j in range(1, 9)]) for i in range(120)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_inner_products(vectors, vectors, 5)
+    assert sorted(map(tuple, found.collect())) == _brute_force(rows, {i for i, _ in rows}, 5)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Pairs of blocks are neither shuffled nor stored: the only repartitioning is that of the finished answers.
+    assert "Repartition" not in plan
