@@ -71,18 +71,17 @@ def duplicate_keys(tables: dict[str, DataFrame], keys: Sequence[str] = KEY_COLUM
 
 def negative_deltas(daily: DataFrame, measures: Sequence[str] = ("cases", "deaths")) -> DataFrame:
     """One row per panel row and measure whose daily value is below zero."""
-    stacked = None
-    for m in measures:
-        part = daily.where(F.col(f"daily_{m}") < 0).select(
-            *KEY_COLUMNS,
-            "date",
+    falls = [
+        F.struct(
             F.lit(m).alias("measure"),
             (F.col(m) - F.col(f"daily_{m}")).alias("previous"),
             F.col(m).alias("current"),
             F.col(f"daily_{m}").alias("delta"),
         )
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked
+        for m in measures
+    ]
+    fallen = daily.where(F.least(*[F.col(f"daily_{m}") for m in measures], F.lit(0)) < 0)
+    return fallen.select(*KEY_COLUMNS, "date", F.inline(F.array(*falls))).where(F.col("delta") < 0)
 
 
 def null_cells_per_state(wide: DataFrame, alias: str, prefix: str = "_") -> DataFrame:

@@ -149,10 +149,17 @@ def test_latest_days_read_few_columns(spark, odd_folder):
 
 
 def test_daily_panel_shuffles_wide_rows_only(spark, small_folder):
-    plan = CountyTables(spark, small_folder).daily_panel()._jdf.queryExecution().executedPlan().toString()
-    above_unpivot, below = plan.split("Generate", 1)
-    assert "Window" in above_unpivot and "Exchange" not in above_unpivot
-    assert "SortMergeJoin" in below and below.count("Exchange") == 2
+    daily = CountyTables(spark, small_folder).daily_panel()
+    above_unpivot, single, below = daily._jdf.queryExecution().executedPlan().toString().split("Generate")
+    above_repeated = single.rsplit("FileScan", 1)[1]
+    # Long rows are never shuffled, and sorted only for counties with repeated keys.
+    assert not any(step in above_unpivot for step in ("Exchange", "Sort", "Window"))
+    assert "Window" in above_repeated and "Exchange" not in above_repeated
+    for part in (single, below):
+        assert "SortMergeJoin" in part and part.count("Exchange") == 2
+    daily.collect()
+    final = daily._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 2
 
 
 def test_state_forecast_agrees_with_the_full_run(spark, odd_folder):
