@@ -169,3 +169,8 @@ def test_state_forecast_agrees_with_the_full_run(spark, odd_folder):
     future = forecast_jobs.forecast_deaths_with_regressors(spark, odd_folder).where(F.col("date") > one["date"])
     mean = future.where("state = 'AL'").agg(F.avg("yhat")).first()[0]
     assert mean == pytest.approx(one["forecast_mean"], rel=1e-6)
+
+
+def test_nowcast_reads_and_shuffles_each_report_once(spark, odd_folder):
+    plan = panel_jobs.nowcast_recent_reports(spark, odd_folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Window" not in plan
