@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import backtest as bt
 from panelcast.operators import forecast as fc
-from panelcast.operators.model import fit_models, fit_series
+from panelcast.operators.model import fit_models, fit_series, model_schema
 from panelcast.operators.predict import predict_components, with_intervals
 from panelcast.operators.solver import ModelConfig, _Objective, changepoint_rows, seasonal_matrix
 
@@ -273,3 +273,16 @@ def test_interval_coverage_on_odd_tables(spark, odd_folder):
     scored = backtest.dropna(subset=["actual", "yhat"])
     assert coverage["points"].sum() == len(scored)
     assert set(coverage["state"]) == set(scored["state"])
+
+
+def test_sparse_counts_are_fitted_in_few_iterations():
+    """Few deaths on few days, as most counties report them; the series are made up for the test."""
+    iterations = []
+    for seed in range(6):
+        rng = np.random.default_rng(seed)
+        level = 0.4 * np.exp(-((np.arange(N_DAYS) - 600) / 150.0) ** 2) + 0.02
+        pdf = planted("line").assign(y=rng.poisson(level).astype(float))
+        row = _fit(pdf)
+        assert row["status"] == "ok"
+        iterations.append(row["iterations"])
+    assert np.mean(iterations) < 50
