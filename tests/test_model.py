@@ -286,3 +286,19 @@ def test_sparse_counts_are_fitted_in_few_iterations():
         assert row["status"] == "ok"
         iterations.append(row["iterations"])
     assert np.mean(iterations) < 50
+
+
+def test_prediction_code_is_short_enough_to_be_compiled(spark):
+    """The JVM leaves methods of over 8,000 bytes uncompiled, which makes predictions several times slower."""
+    panel = _planted_panel(spark)
+    models = spark.createDataFrame([], model_schema([panel.schema["key"]]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the final plan at once
+    try:
+        predicted = with_intervals(predict_components(panel.select("key", "date"), models, ["key"], (), CONFIG), CONFIG)
+        plan = predicted._jdf.queryExecution().executedPlan()
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        stages = debug.codegenStringSeq(plan)
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sizes and max(sizes) < 8000
