@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.panel import join_measures
 from panelcast.operators import forecast as fc
 from panelcast.operators import report
 from panelcast.operators.backtest import backtest_forecasts, folds
@@ -174,3 +175,13 @@ def test_state_forecast_agrees_with_the_full_run(spark, odd_folder):
 def test_nowcast_reads_and_shuffles_each_report_once(spark, odd_folder):
     plan = panel_jobs.nowcast_recent_reports(spark, odd_folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1 and "Window" not in plan
+
+
+def test_joined_counties_stay_spread(spark):
+    """Partitions of the join are not merged by their compressed size, which says little about their memory."""
+    days = [f"{n} AS _2020_03_{n:02d}" for n in range(1, 31)]
+    ids = ["IF(id % 2 = 0, 'AL', 'TX') AS state", "CAST(id AS string) AS county_fips_code", "'x' AS county_name", "'01' AS state_fips_code"]
+    wide = spark.range(40).selectExpr(*ids, *days)
+    joined = join_measures(wide, wide)
+    assert joined.count() == 40 * 30
+    assert joined.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
