@@ -57,6 +57,14 @@ def test_stored_models_are_reused_until_their_rows_or_settings_change(spark, his
     assert sum(_fitted(spark, store).values()) == 9
 
 
+def test_regressors_are_spliced_without_joining_days(history, scratch):
+    stores = {"regressors": os.path.join(scratch, "regressors"), "target": os.path.join(scratch, "models")}
+    run = fc.forecast_with_regressors(history, ["state"], "deaths", ["cases"], 90, stores=stores)
+    plan = run["predictions"]._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "date#" in line]
+
+
 def test_days_without_weather_stay_in_the_history(spark, history):
     last = history.agg(F.max("date")).first()[0]
     gaps = history.withColumn("temp", F.when((F.col("state") != "S1") & (F.col("date") < last), F.dayofyear("date") % 30 + 0.5))
