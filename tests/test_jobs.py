@@ -57,6 +57,22 @@ def test_stored_models_are_reused_until_their_rows_or_settings_change(spark, his
     assert sum(_fitted(spark, store).values()) == 9
 
 
+def test_more_series_are_fitted_in_more_tasks(spark, scratch, monkeypatch):
+    spread, fit_models = [], fc.fit_models
+
+    def noted(df, keys, date, target, regressors, config, partitions=None, settings=None):
+        spread.append(partitions)
+        return fit_models(df, keys, date, target, regressors, config, partitions, settings)
+
+    monkeypatch.setattr(fc, "fit_models", noted)
+    few = 2 * spark.sparkContext.defaultParallelism
+    short = spark.range(3 * few).select(F.col("id").alias("state"), F.lit(dt.date(2020, 1, 1)).alias("date"), F.lit(1.0).alias("deaths"))
+    fc.fit_or_resume(short, ["state"], "date", "deaths", store=os.path.join(scratch, "few"))
+    monkeypatch.setattr(fc, "SERIES_PER_TASK", 1)
+    fc.fit_or_resume(short, ["state"], "date", "deaths", store=os.path.join(scratch, "many"))
+    assert spread == [few, 3 * few]
+
+
 def test_regressors_are_spliced_without_joining_days(history, scratch):
     stores = {"regressors": os.path.join(scratch, "regressors"), "target": os.path.join(scratch, "models")}
     run = fc.forecast_with_regressors(history, ["state"], "deaths", ["cases"], 90, stores=stores)
