@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import backtest as bt
 from panelcast.operators import forecast as fc
-from panelcast.operators.model import fit_models, fit_series, model_schema
+from panelcast.operators.model import fit_all_series, fit_models, fit_series, model_schema
 from panelcast.operators.predict import predict_components, with_intervals
 from panelcast.operators.solver import ModelConfig, _Objective, changepoint_rows, seasonal_matrix
 
@@ -161,6 +161,22 @@ def test_degenerate_series():
     assert nulls["status"].startswith("error")
 
 
+def test_series_fitted_at_once_are_fitted_as_if_alone():
+    """Made-up series, two of them over fewer days: each gets the model that it gets on its own."""
+    frames = [planted(kind, n, seed).assign(key=f"{kind}{n}") for seed, (kind, n) in enumerate(
+        [("kink", 700), ("seasonal", 700), ("regressor", 700), ("line", 700), ("seasonal", 500), ("regressor", 500)]
+    )]
+    together = {row["key"]: row for row in fit_all_series(pd.concat(frames), ["key"], "date", "y", ["x1"], CONFIG)}
+    assert len(together) == len(frames)
+    for pdf in frames:
+        alone, row = _fit(pdf, ["x1"]), together[pdf["key"].iloc[0]]
+        assert row["status"] == alone["status"] == "ok" and row["n_rows"] == len(pdf)
+        assert (row["first_date"], row["last_date"], row["cp_date"]) == (alone["first_date"], alone["last_date"], alone["cp_date"])
+        assert row["log_posterior"] == pytest.approx(alone["log_posterior"], rel=1e-9)
+        for name in ("delta", "beta", "reg_mean", "reg_sd"):
+            assert np.allclose(row[name], alone[name], atol=1e-6)
+
+
 def _planted_panel(spark):
     frames = []
     for key, kind in (("A", "seasonal"), ("B", "regressor")):
